@@ -58,3 +58,10 @@ def test_login_time_of_day(spark, sf01):
     df = eng.login_time_of_day(spark, sf01)
     assert df.count() == 96
     assert_same(df, sf01, eng.LOGIN_TIME_OF_DAY_SQL)
+
+
+def test_facility_id_reports(spark, sf01, odd_dir):
+    from tessera.plans import facility_reports as FR
+    for d in (sf01, odd_dir):
+        assert_same(FR.facilities_by_id(spark, d), d, FR.FACILITIES_BY_ID_SQL)
+        assert_same(FR.facility_users(spark, d), d, FR.FACILITY_USERS_SQL)
