@@ -53,3 +53,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         base = fallback
     spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The folder is ``spark.checkpoint.dir`` of the session (shared storage on
+    a cluster); the data survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
