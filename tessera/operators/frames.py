@@ -126,7 +126,11 @@ def pivot_table(df: DataFrame, index: list[str], col: str, value: str, values: l
 
 
 def group_pairs(stats: DataFrame, key: str) -> DataFrame:
-    """All unordered pairs of group summary rows (a.key < b.key)."""
+    """All unordered pairs of group summary rows (a.key < b.key).
+
+    Meant for one-row-per-group summaries of a bounded number of groups;
+    one side is broadcast for the pair join.
+    """
     a = stats.select(*[F.col(c).alias(f"{c}_a") for c in stats.columns])
     b = stats.select(*[F.col(c).alias(f"{c}_b") for c in stats.columns])
-    return a.join(b, F.col(f"{key}_a") < F.col(f"{key}_b"))
+    return a.join(F.broadcast(b), F.col(f"{key}_a") < F.col(f"{key}_b"))

@@ -329,7 +329,9 @@ def state_cash_flow_comparison(spark: SparkSession, data_dir: str, alpha: float
     s = model.where(F.col("net_cf").isNotNull()).groupBy("State").agg(
         F.count(F.lit(1)).alias("n"), F.avg("net_cf").alias("m"), F.var_samp("net_cf").alias("v")) \
         .where(F.col("n") >= 2)
-    a, b = s.alias("a"), s.alias("b")
+    # one summary row per state; State is a 2-letter code, so this side holds
+    # at most 26^2 rows and is safe to broadcast for the pair join
+    a, b = s.alias("a"), F.broadcast(s.alias("b"))
     pairs = a.join(b, F.col("a.State") < F.col("b.State")).select(
         F.col("a.State").alias("state_a"), F.col("b.State").alias("state_b"),
         F.col("a.m").alias("mean_a"), F.col("b.m").alias("mean_b"),
