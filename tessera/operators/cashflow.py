@@ -81,7 +81,8 @@ def irr_of_prefixes(flows: np.ndarray, lo: float = -0.99, hi: float = 10.0) -> l
     return out
 
 
-def running_irr(flows: DataFrame, key: str, period: str, flow: str, initial: str) -> DataFrame:
+def running_irr(flows: DataFrame, key: str, period: str, flow: str, initial: str,
+                carry: list[str] | None = None) -> DataFrame:
     """Per key: IRR of the initial outlay and the flows up to each period.
 
     Each key's flow series is bounded by the length of the panel, so the
@@ -91,8 +92,13 @@ def running_irr(flows: DataFrame, key: str, period: str, flow: str, initial: str
         pdf = pdf.sort_values(period)
         series = np.concatenate([[pdf[initial].iloc[0]], pdf[flow].to_numpy(dtype=float)])
         rates = irr_of_prefixes(series)
-        return pd.DataFrame({key: pdf[key].to_numpy(), period: pdf[period].to_numpy(),
-                             "cf_irr": rates})
+        out = {key: pdf[key].to_numpy(), period: pdf[period].to_numpy()}
+        out.update({c: pdf[c].to_numpy() for c in extra})
+        out["cf_irr"] = rates
+        return pd.DataFrame(out)
 
-    schema = f"{key} bigint, {period} int, cf_irr double"
-    return flows.select(key, period, flow, initial).groupBy(key).applyInPandas(per_key, schema)
+    extra = list(carry or [])
+    types = {f.name: f.dataType.simpleString() for f in flows.schema.fields}
+    schema = ", ".join([f"{key} bigint", f"{period} int"] + [f"{c} {types[c]}" for c in extra]
+                       + ["cf_irr double"])
+    return flows.select(key, period, *extra, flow, initial).groupBy(key).applyInPandas(per_key, schema)

@@ -31,14 +31,23 @@ def month_columns(df: DataFrame, first: str | None = None) -> list[str]:
     return cols
 
 
+def _month_of(col: str) -> dt.date:
+    return dt.date(int(col[1:5]), int(col[6:8]), 1)
+
+
 def metric_long(region_months: DataFrame, first_month: str | None = None) -> DataFrame:
-    """One row per (region, metric, month) with a value; copies collapse."""
-    rows = region_months.dropDuplicates(["RegionID", "metric"])
-    cols = month_columns(rows, first_month)
-    long = rows.select("RegionID", *ATTRS, "metric", *cols).unpivot(
-        ["RegionID", *ATTRS, "metric"], cols, "_col", "v")
-    return long.where(F.col("v").isNotNull()).withColumn("month", month_column_date(F.col("_col"))) \
-        .drop("_col")
+    """One row per (region, metric, month) with a value.
+
+    The month of each column is known when the plan is built, so every
+    cell is emitted with a literal date: no per-row parsing.  Exact copies
+    of a region's metric row give identical cells; callers aggregate them.
+    """
+    cols = month_columns(region_months, first_month)
+    months = F.array(*[F.lit(_month_of(c)) for c in cols])
+    long = region_months.select("RegionID", *ATTRS, "metric",
+                                F.posexplode(F.array(*[F.col(c) for c in cols])).alias("_i", "v"))
+    return long.where(F.col("v").isNotNull()).select(
+        "RegionID", *ATTRS, "metric", months[F.col("_i")].alias("month"), "v")
 
 
 def clean_county_taxes(taxes: DataFrame) -> DataFrame:
@@ -133,11 +142,14 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
                 insurance: DataFrame, first_month: str = "2011-10") -> DataFrame:
     """Monthly panel row per region: value, rent, rate, tax and insurance.
 
-    Every window is partitioned by region or by (state, date), so the work
-    spreads with the number of regions; the rate, tax and insurance tables
-    have fixed sizes (days, counties, states) and are joined as broadcasts.
+    The long cells are hash-partitioned by region once; every later step
+    (month aggregation, fills, counts, lags) works inside that partitioning.
+    Rates, tax sheets, insurance and the per-(state, date) mean value are
+    bounded tables (days, counties, states x dates) joined as broadcasts, so
+    the region partitioning is never shuffled again.
     """
-    long = metric_long(region_months.where(F.col("metric").isin(VALUE, RENT)), first_month)
+    long = metric_long(region_months.where(F.col("metric").isin(VALUE, RENT)), first_month) \
+        .repartition("RegionID")
     panel = long.groupBy("RegionID", "month").agg(
         F.max("RegionName").alias("RegionName"), F.max("State").alias("State"),
         F.max("CountyName").alias("CountyName"),
@@ -162,11 +174,12 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
     panel = (panel.join(F.broadcast(day_rates), "date")
              .join(F.broadcast(tax), ["State", "CountyName"])
              .join(F.broadcast(ins), "State"))
-    by_state_date = Window.partitionBy("State", "date")
+    state_means = panel.groupBy("State", "date").agg(F.avg("value").alias("_state_mean"))
+    panel = panel.join(F.broadcast(state_means), ["State", "date"])
     region_dates = Window.partitionBy("RegionID").orderBy("date")
     last_value = F.last("value").over(region_dates.rowsBetween(Window.unboundedPreceding,
                                                                 Window.unboundedFollowing))
-    panel = (panel.withColumn("size_adj_pct", F.col("value") / F.avg("value").over(by_state_date))
+    panel = (panel.withColumn("size_adj_pct", F.col("value") / F.col("_state_mean"))
              .withColumn("time_adj_pct", F.col("value") / last_value)
              .withColumn("adj_mo_ins", -F.col("monthly_insurance") * F.col("size_adj_pct")
                          * F.col("time_adj_pct"))
@@ -254,12 +267,15 @@ def returns_model(panel: DataFrame, purchase_date: str = "2019-05-31", full_mont
     purchase price and rate on the purchase row.
     """
     pdate = dt.date.fromisoformat(purchase_date)
-    complete = panel.where((F.col("value_count") == full_months) & (F.col("rent_count") == full_months))
-    buyers = complete.where(F.col("date") == F.lit(pdate)).select(
-        "RegionID", F.col("value").alias("P"), (F.col("mort_rate") / 12.0).alias("r"))
-    df = complete.where(F.col("date") >= F.lit(pdate)).join(buyers, "RegionID")
-    df = df.withColumn("period", F.row_number().over(
-        Window.partitionBy("RegionID").orderBy("date")).cast("int"))
+    held = panel.where((F.col("value_count") == full_months) & (F.col("rent_count") == full_months)
+                       & (F.col("date") >= F.lit(pdate)))
+    w = Window.partitionBy("RegionID").orderBy("date")
+    first = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = (held.withColumn("period", F.row_number().over(w).cast("int"))
+          .withColumn("_first_date", F.first("date").over(first))
+          .withColumn("P", F.first("value").over(first))
+          .withColumn("r", F.first("mort_rate").over(first) / 12.0)
+          .where(F.col("_first_date") == F.lit(pdate)))
     loan = (1.0 - down) * F.col("P")
     n = years * 12
     df = df.withColumn("_L", loan).withColumn("_pmt", level_payment(F.col("_L"), F.col("r"), n))
@@ -300,16 +316,15 @@ def rental_running_irr(spark: SparkSession, data_dir: str, sale_month: int = 0,
     model = returns_model(rental_panel_build(spark, data_dir), purchase_date)
     flows = model.withColumn("_f0", -0.2 * F.col("P"))
     if sale_month > 0:
-        long_enough = flows.groupBy("RegionID").agg(F.max("period").alias("_last")) \
-            .where(F.col("_last") >= sale_month).select("RegionID")
-        flows = flows.join(long_enough, "RegionID").where(F.col("period") <= sale_month) \
+        last = F.max("period").over(Window.partitionBy("RegionID"))
+        flows = flows.withColumn("_last", last).where(
+            (F.col("_last") >= sale_month) & (F.col("period") <= sale_month)) \
             .withColumn("_flow", F.when(F.col("period") == sale_month, F.col("cfs_plus_sale"))
                         .otherwise(F.col("net_cf")))
     else:
         flows = flows.withColumn("_flow", F.col("net_cf"))
-    irr = running_irr(flows, "RegionID", "period", "_flow", "_f0")
-    dates = flows.select("RegionID", "period", "date")
-    return irr.join(dates, ["RegionID", "period"]).select("RegionID", "date", "period", "cf_irr")
+    irr = running_irr(flows, "RegionID", "period", "_flow", "_f0", carry=["date"])
+    return irr.select("RegionID", "date", "period", "cf_irr")
 
 
 def state_cash_flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,9 +355,10 @@ def state_cash_flow_comparison(spark: SparkSession, data_dir: str, alpha: float
     pairs = pairs.withColumn("z", F.when(se > 0, (F.col("mean_a") - F.col("mean_b")) / se))
     pairs = pairs.withColumn("p_value", F.when(F.col("z").isNotNull(), normal_two_sided_p(F.col("z"))))
     pairs = pairs.withColumn("reject", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
-    share = pairs.agg(F.avg(F.col("reject").cast("double")).alias("s")).first()["s"]
+    # at most 26^2 states, so the pair table is bounded and one window gives the share
+    share = F.avg(F.col("reject").cast("double")).over(Window.partitionBy())
     return pairs.select("state_a", "state_b", "mean_a", "mean_b", "z", "p_value", "reject",
-                        F.lit(share).cast("double").alias("share_rejected"))
+                        share.alias("share_rejected"))
 
 
 BAND_EDGES = [0, 100000, 200000, 300000, 500000, 1000000]
