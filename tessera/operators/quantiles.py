@@ -1,10 +1,11 @@
 """Exact quantiles and running totals without one-task sorts.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here values are first counted per distinct value,
-range-partitioned on (group, value), positioned with per-range offsets and
-the order statistics are picked out by a join on (group, range).  A group
-that holds most of the rows is therefore spread over many ranges.
+aggregation buffer.  Here values are first counted per distinct value, cut
+into deterministic key buckets on (group, value), positioned with
+per-bucket offsets, and the order statistics are picked out by a join on
+(group, bucket).  A group that holds most of the rows is therefore spread
+over many buckets.
 """
 
 from __future__ import annotations
@@ -12,36 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BEFORE = (Window.unboundedPreceding, -1)
-
+from tessera.operators.buckets import bucket_column
+from tessera.operators.ranking import bucket_offsets
 
-def _parts(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def positioned_values(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+def positioned_values(df: DataFrame, groups: list[str], value: str):
     """Distinct values with their 0-based first/last position in the group.
 
-    Returns ``groups..., value, _pid, _start, _end`` plus the per-range
-    table ``groups..., _pid, _lo, _hi`` and group totals ``groups..., n``.
+    Returns the placed values ``groups..., value, _bkt, _start, _end``, the
+    per-bucket ranges ``groups..., _bkt, _lo, _hi`` and group totals
+    ``groups..., n``.  Buckets come from deterministic bounds on
+    (groups, value), so a group holding most rows spans many buckets.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .repartitionByRange(_parts(df), *groups, value)
-              .withColumn("_pid", F.spark_partition_id()))
-    w_local = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(*_BEFORE)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    counts = counts.withColumn("_bkt", bucket_column(counts, [*groups, value]))
+    w_local = Window.partitionBy("_bkt", *groups).orderBy(value).rowsBetween(*_BEFORE)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w_local), F.lit(0)))
-    per_range = counts.groupBy("_pid", *groups).agg(F.sum("_c").alias("_n"))
-    w_off = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(*_BEFORE) if groups \
-        else Window.orderBy("_pid").rowsBetween(*_BEFORE)
-    per_range = per_range.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0)))
-    ranges = per_range.select(*groups, "_pid", F.col("_off").alias("_lo"),
-                              (F.col("_off") + F.col("_n") - 1).alias("_hi"))
+    per_range = bucket_offsets(counts, "_c", groups)
+    ranges = per_range.select(*groups, "_bkt", F.col("_offset").alias("_lo"),
+                              (F.col("_offset") + F.col("_n") - 1).alias("_hi"))
     totals = per_range.groupBy(*groups).agg(F.sum("_n").alias("n"))
-    placed = (counts.join(per_range.select("_pid", *groups, "_off"), ["_pid", *groups])
-              .select(*groups, value, "_pid",
-                      (F.col("_off") + F.col("_before")).alias("_start"),
-                      (F.col("_off") + F.col("_before") + F.col("_c") - 1).alias("_end")))
+    placed = (counts.join(F.broadcast(per_range.select("_bkt", *groups, "_offset")), ["_bkt", *groups])
+              .select(*groups, value, "_bkt",
+                      (F.col("_offset") + F.col("_before")).alias("_start"),
+                      (F.col("_offset") + F.col("_before") + F.col("_c") - 1).alias("_end")))
     return placed, ranges, totals
 
 
@@ -53,6 +51,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     statistics at positions floor(p(n-1)) and ceil(p(n-1)), counted from 0
     (the usual "linear" definition).  NULL values are ignored.
     """
+    if not groups:
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs)
+        return out.drop("_all")
     placed, ranges, totals = positioned_values(df, groups, value)
     wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
                        for name, p in probs.items()])
@@ -67,10 +68,10 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     targets = targets.select(*groups, "_name", "_frac", F.col("_t.side").alias("_side"),
                              F.col("_t.k").alias("_k"))
     # find the range partition holding each wanted position (small tables)
-    located = targets.join(ranges, groups, "inner") if groups else targets.join(ranges, how="inner")
+    located = targets.join(ranges, groups, "inner")
     located = located.where((F.col("_k") >= F.col("_lo")) & (F.col("_k") <= F.col("_hi"))) \
-        .select(*groups, "_pid", "_name", "_frac", "_side", "_k")
-    picked = (placed.join(located, [*groups, "_pid"])
+        .select(*groups, "_bkt", "_name", "_frac", "_side", "_k")
+    picked = (placed.join(located, [*groups, "_bkt"])
               .where((F.col("_k") >= F.col("_start")) & (F.col("_k") <= F.col("_end")))
               .groupBy(*groups, "_name")
               .agg(F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_vlo"),
@@ -81,23 +82,19 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
         + F.col("_frac") * (F.col("_vhi").cast("double") - F.col("_vlo").cast("double")))
     wide = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs])
-    if groups:
-        return totals.join(wide, groups, "left").select(*groups, "n", *probs)
-    return totals.join(wide, how="left").select("n", *probs)
+    return totals.join(wide, groups, "left").select(*groups, "n", *probs)
 
 
 def running_total(df: DataFrame, order: str, amount: str, out: str) -> DataFrame:
     """Inclusive running sum of ``amount`` over rows sorted by ``order``.
 
     ``order`` must be unique per row (aggregate first).  Runs in parallel
-    over range partitions with broadcast offsets.
+    over deterministic key buckets with broadcast offsets.
     """
-    ranged = df.repartitionByRange(_parts(df), order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("_local", F.sum(amount).over(w))
-    per = ranged.groupBy("_pid").agg(F.sum(amount).alias("_n"))
-    per = per.withColumn("_off", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(*_BEFORE)), F.lit(0)))
-    return (ranged.join(F.broadcast(per.select("_pid", "_off")), "_pid")
-            .withColumn(out, F.col("_off") + F.col("_local"))
-            .drop("_pid", "_off", "_local"))
+    bucketed = df.withColumn("_bkt", bucket_column(df, [order]))
+    w = Window.partitionBy("_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    bucketed = bucketed.withColumn("_local", F.sum(amount).over(w))
+    offsets = bucket_offsets(bucketed, amount).select("_bkt", "_offset")
+    return (bucketed.join(F.broadcast(offsets), "_bkt")
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_bkt", "_offset", "_local"))

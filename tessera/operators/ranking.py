@@ -1,9 +1,10 @@
 """Global ranks computed without funnelling the table into one task.
 
 A window with no ``partitionBy`` sorts the whole table in a single task.
-These helpers instead range-partition the values, rank inside each range in
-parallel and add the row counts of all earlier ranges as an offset.  Equal
-values always fall in the same range, so ties are handled inside a range.
+These helpers instead cut the sorted key range into deterministic buckets
+(see :mod:`tessera.operators.buckets`), rank inside each bucket in parallel
+and add the counts of all earlier buckets as a broadcast offset.  Equal
+keys always fall in the same bucket, so ties are handled inside a bucket.
 """
 
 from __future__ import annotations
@@ -11,21 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.buckets import bucket_column
 
-def _range_parts(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-
-def _with_offsets(ranged: DataFrame, count_col: str) -> DataFrame:
-    """Attach ``_offset`` = sum of ``count_col`` in earlier range partitions."""
-    per_part = ranged.groupBy("_pid").agg(F.sum(count_col).alias("_n"))
-    # one row per range partition: a handful of rows, safe to order globally
-    offsets = per_part.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).cast("long"),
-    ).select("_pid", "_offset")
-    return ranged.join(F.broadcast(offsets), "_pid")
+def bucket_offsets(bucketed: DataFrame, count_col: str, keys: list[str] | None = None) -> DataFrame:
+    """Per (keys, bucket): the sum of ``count_col`` over earlier buckets."""
+    keys = keys or []
+    per = bucketed.groupBy(*keys, "_bkt").agg(F.sum(count_col).alias("_n"))
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bkt") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # one row per bucket (and key): a bounded table
+    return per.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long"))
 
 
 def dense_codes(df: DataFrame, col: str, out: str, null_code: int = -1) -> DataFrame:
@@ -34,13 +31,12 @@ def dense_codes(df: DataFrame, col: str, out: str, null_code: int = -1) -> DataF
     NULL gets ``null_code``.  Only the distinct values are ranked; the codes
     are joined back to every row.
     """
-    values = (df.select(col).where(F.col(col).isNotNull()).distinct()
-              .repartitionByRange(_range_parts(df), col)
-              .withColumn("_pid", F.spark_partition_id()))
-    values = values.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
-    values = values.withColumn("_one", F.lit(1))
-    codes = _with_offsets(values, "_one").select(
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    values = values.withColumn("_bkt", bucket_column(values, [col]))
+    values = values.withColumn("_local", F.row_number().over(Window.partitionBy("_bkt").orderBy(col))) \
+        .withColumn("_one", F.lit(1))
+    offsets = bucket_offsets(values, "_one").select("_bkt", "_offset")
+    codes = values.join(F.broadcast(offsets), "_bkt").select(
         col, (F.col("_offset") + F.col("_local") - 1).cast("int").alias(out))
     return (df.join(codes, on=col, how="left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(null_code)).cast("int")))
@@ -52,17 +48,13 @@ def average_rank_pct(df: DataFrame, col: str, out: str) -> DataFrame:
     Ties share the mean of their positions; NULL values get NULL and are not
     counted.  Distinct values are counted first so heavy ties cost nothing.
     """
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.count(F.lit(1)).alias("_ties"))
-              .repartitionByRange(_range_parts(df), col)
-              .withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid").orderBy(col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before_local",
-                               F.coalesce(F.sum("_ties").over(w), F.lit(0)))
-    ranked = _with_offsets(counts, "_ties")
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_ties"))
+    counts = counts.withColumn("_bkt", bucket_column(counts, [col]))
+    w = Window.partitionBy("_bkt").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before_local", F.coalesce(F.sum("_ties").over(w), F.lit(0)))
+    offsets = bucket_offsets(counts, "_ties").select("_bkt", "_offset")
     total = df.where(F.col(col).isNotNull()).count()
-    ranks = ranked.select(
+    ranks = counts.join(F.broadcast(offsets), "_bkt").select(
         col,
         ((F.col("_offset") + F.col("_before_local")
           + (F.col("_ties") + 1) / 2.0) / F.lit(float(max(total, 1)))).alias(out))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.distributions import normal_quantile
 from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.regression import coefficient_table, complete_rows, nested_f, ols
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 Y = "l_extendedprice"
 XS = ["l_quantity", "l_discount", "l_tax"]
@@ -22,7 +22,7 @@ XS = ["l_quantity", "l_discount", "l_tax"]
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", Y, *XS)
-    return complete_rows(li, Y, XS)
+    return spread(complete_rows(li, Y, XS))
 
 
 def lineitem_ols(spark: SparkSession, data_dir: str) -> DataFrame:

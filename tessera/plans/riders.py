@@ -293,7 +293,9 @@ def distance_bootstrap_ci(spark: SparkSession, data_dir: str, reps: int = 10_000
                    F.stddev_samp("avg_dist").alias("sd"))
     reps_df = poisson_bootstrap_means(riders, "avg_dist", reps, seed)
     q = exact_quantiles(reps_df, [], "mean", {"low": 0.025, "high": 0.975}).drop("n")
-    return s.join(q, how="inner").select(F.col("n").cast("long"), "mean", "sd", "low", "high")
+    one = F.lit(0).alias("_one")
+    return s.select("*", one).join(q.select("*", one), "_one").select(
+        F.col("n").cast("long"), "mean", "sd", "low", "high")
 
 
 def retention_permutation_test(spark: SparkSession, data_dir: str, reps: int = 10_000,

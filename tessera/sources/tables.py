@@ -21,3 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input has too few splits.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small file stored as one row group would otherwise keep CPU-heavy
+    row-wise work (tokenizing, scoring) in a single task.  Apply after the
+    projection so only the needed columns move.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

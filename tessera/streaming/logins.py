@@ -85,7 +85,8 @@ def daily_logins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_login_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     lateness: str = LATENESS, file_glob: str = "logins.parquet") -> DataFrame:
+                     lateness: str = LATENESS, file_glob: str = "logins.parquet",
+                     files_per_date: int = 4) -> DataFrame:
     """Write each distinct (user_id, time_stamp) once, partitioned by login date.
 
     Rows missing a key are rejected.  De-duplication state is held until
@@ -97,6 +98,10 @@ def run_login_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     clean = (valid.withWatermark("_event_time", lateness)
              .dropDuplicates(["user_id", "time_stamp", "_event_time"])
              .select("user_id", "time_stamp", "visited", F.to_date("time_stamp").alias("login_date")))
+    # each date is written by at most files_per_date tasks: few files per
+    # partition folder, and a date holding many rows is still split
+    salt = F.pmod(F.xxhash64("user_id", "time_stamp"), F.lit(files_per_date))
+    clean = clean.repartition("login_date", salt)
     q = (clean.writeStream.outputMode("append").format("parquet").partitionBy("login_date")
          .option("path", out_dir).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
