@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PER_BUCKET = 64
+ROWS_PER_BUCKET = 50_000
 
 
 def _order_key(values: tuple):
@@ -20,13 +21,17 @@ def _order_key(values: tuple):
 
 
 def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None, seed: int = 17) -> Column:
-    """Bucket number 0..B-1 of each row by the tuple of ``cols`` (ascending, NULLs first)."""
+    """Bucket number 0..B-1 of each row by the tuple of ``cols`` (ascending, NULLs first).
+
+    Without an explicit count, B grows with the rows (about
+    ``ROWS_PER_BUCKET`` each) up to the shuffle partition count.
+    """
     spark = df.sparkSession
-    buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if buckets <= 1:
-        return F.lit(0)
     n = df.count()
-    if n == 0:
+    if buckets is None:
+        cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = min(cap, -(-n // ROWS_PER_BUCKET))
+    if buckets <= 1 or n == 0:
         return F.lit(0)
     want = buckets * _PER_BUCKET
     sample = df.select(*cols) if n <= want else df.select(*cols).sample(min(1.0, 2.0 * want / n), seed)

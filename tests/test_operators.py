@@ -88,3 +88,29 @@ def test_csv_folder_and_tagged_parts(spark, tmp_path):
     files.write_csv(got, str(out))
     back = files.read_csv(spark, str(out), T.StructType(schema.fields + [T.StructField("State", T.StringType())]))
     assert back.count() == 3
+
+
+def test_many_buckets_match_python(spark, monkeypatch):
+    import numpy as np
+    from tessera.operators import buckets
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 7)
+    rng = np.random.default_rng(5)
+    # one hot group with a third of the rows and a heavily tied value
+    g = ["hot"] * 120 + list(rng.choice(["a", "b", "c"], 240))
+    v = [3.0] * 40 + list(rng.normal(size=320).round(2))
+    df = spark.createDataFrame([(a, float(b)) for a, b in zip(g, v)], "g string, v double").repartition(5)
+    got = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "m": 0.5, "q9": 0.9}).toPandas().set_index("g")
+    for key in set(g):
+        x = np.array([b for a, b in zip(g, v) if a == key])
+        assert got.loc[key, "n"] == len(x)
+        assert np.allclose([got.loc[key, c] for c in ("q1", "m", "q9")], np.quantile(x, [0.25, 0.5, 0.9]))
+    codes = dense_codes(spark.createDataFrame([(f"t{i % 37:03d}",) for i in range(300)], "s string"), "s", "c")
+    assert sorted({(r.s, r.c) for r in codes.collect()}) == [(f"t{i:03d}", i) for i in range(37)]
+    ranks = average_rank_pct(df, "v", "p").toPandas()
+    order = np.sort(np.array(v))
+    for val, p in zip(ranks.v[:20], ranks.p[:20]):
+        pos = np.nonzero(order == val)[0] + 1
+        assert abs(p - pos.mean() / len(order)) < 1e-12
+    rt = running_total(spark.createDataFrame([(i, i % 3) for i in range(100)], "k int, c int"), "k", "c", "cum")
+    want = np.cumsum([i % 3 for i in range(100)])
+    assert sorted((r.k, r.cum) for r in rt.collect()) == [(i, int(want[i])) for i in range(100)]
