@@ -20,24 +20,28 @@ def _order_key(values: tuple):
     return tuple((v is not None, v) for v in values)
 
 
-def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None, seed: int = 17) -> Column:
-    """Bucket number 0..B-1 of each row by the tuple of ``cols`` (ascending, NULLs first).
+def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None,
+                  seed: int = 17) -> tuple[Column, int]:
+    """Bucket number 0..B-1 of each row by the tuple of ``cols`` (ascending,
+    NULLs first), and B.
 
     Without an explicit count, B grows with the rows (about
-    ``ROWS_PER_BUCKET`` each) up to the shuffle partition count.
+    ``ROWS_PER_BUCKET`` each) up to the shuffle partition count.  B = 1
+    means the input is small enough (at most ``ROWS_PER_BUCKET`` rows) to
+    be ordered in one task.
     """
     spark = df.sparkSession
     n = df.count()
     if buckets is None:
         cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         buckets = min(cap, -(-n // ROWS_PER_BUCKET))
-    if buckets <= 1 or n == 0:
-        return F.lit(0)
+    if buckets <= 1 or n <= ROWS_PER_BUCKET:
+        return F.lit(0), 1
     want = buckets * _PER_BUCKET
     sample = df.select(*cols) if n <= want else df.select(*cols).sample(min(1.0, 2.0 * want / n), seed)
     keys = sorted((tuple(r) for r in sample.collect()), key=_order_key)
     if not keys:
-        return F.lit(0)
+        return F.lit(0), 1
     step = len(keys) / buckets
     bounds = []
     for b in range(1, buckets):
@@ -49,4 +53,6 @@ def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None, se
     for bnd in bounds:
         lit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for v, c in zip(bnd, cols)])
         expr = expr + F.when(key >= lit, 1).otherwise(0)
-    return expr
+    if not bounds:
+        return F.lit(0), 1
+    return expr, len(bounds) + 1

@@ -1,48 +1,27 @@
 """Exact quantiles and running totals without one-task sorts.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here values are first counted per distinct value, cut
-into deterministic key buckets on (group, value), positioned with
-per-bucket offsets, and the order statistics are picked out by a join on
-(group, bucket).  A group that holds most of the rows is therefore spread
-over many buckets.
+aggregation buffer.  That is used only when the distinct (group, value)
+pairs are few (at most ``ROWS_PER_BUCKET``).  Otherwise values are counted
+per distinct value, cut into deterministic key buckets on (group, value),
+positioned with per-bucket offsets, and the order statistics are picked out
+by an equi-join on (group, bucket).  A group that holds most of the rows is
+therefore spread over many buckets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.buckets import bucket_column
-from tessera.operators.ranking import bucket_offsets
+from tessera.operators.ranking import _ordered, bucket_offsets
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def positioned_values(df: DataFrame, groups: list[str], value: str):
-    """Distinct values with their 0-based first/last position in the group.
-
-    Returns the placed values ``groups..., value, _bkt, _start, _end``, the
-    per-bucket ranges ``groups..., _bkt, _lo, _hi`` and group totals
-    ``groups..., n``.  Buckets come from deterministic bounds on
-    (groups, value), so a group holding most rows spans many buckets.
-    """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-              .agg(F.count(F.lit(1)).alias("_c")))
-    counts = counts.withColumn("_bkt", bucket_column(counts, [*groups, value]))
-    w_local = Window.partitionBy("_bkt", *groups).orderBy(value).rowsBetween(*_BEFORE)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w_local), F.lit(0)))
-    per_range = bucket_offsets(counts, "_c", groups)
-    ranges = per_range.select(*groups, "_bkt", F.col("_offset").alias("_lo"),
-                              (F.col("_offset") + F.col("_n") - 1).alias("_hi"))
-    totals = per_range.groupBy(*groups).agg(F.sum("_n").alias("n"))
-    placed = (counts.join(F.broadcast(per_range.select("_bkt", *groups, "_offset")), ["_bkt", *groups])
-              .select(*groups, value, "_bkt",
-                      (F.col("_offset") + F.col("_before")).alias("_start"),
-                      (F.col("_offset") + F.col("_before") + F.col("_c") - 1).alias("_end")))
-    return placed, ranges, totals
-
-
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Per group: ``n`` and one column per named probability.
@@ -51,50 +30,64 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     statistics at positions floor(p(n-1)) and ceil(p(n-1)), counted from 0
     (the usual "linear" definition).  NULL values are ignored.
     """
-    if not groups:
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs)
-        return out.drop("_all")
-    placed, ranges, totals = positioned_values(df, groups, value)
-    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-                       for name, p in probs.items()])
-    targets = (totals.select(*groups, "n", F.explode(wanted).alias("_q"))
-               .select(*groups, "n", F.col("_q.name").alias("_name"),
-                       (F.col("_q.p") * (F.col("n") - 1)).alias("_pos")))
-    targets = targets.select(
-        *groups, "_name", (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), F.floor("_pos").cast("long").alias("k")),
-            F.struct(F.lit("hi").alias("side"), F.ceil("_pos").cast("long").alias("k")))).alias("_t"))
-    targets = targets.select(*groups, "_name", "_frac", F.col("_t.side").alias("_side"),
-                             F.col("_t.k").alias("_k"))
-    # find the range partition holding each wanted position (small tables)
-    located = targets.join(ranges, groups, "inner")
-    located = located.where((F.col("_k") >= F.col("_lo")) & (F.col("_k") <= F.col("_hi"))) \
-        .select(*groups, "_bkt", "_name", "_frac", "_side", "_k")
-    picked = (placed.join(located, [*groups, "_bkt"])
+    names = list(probs)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    bkt, nb = bucket_column(counts, [*groups, value])
+    if nb == 1:
+        # few distinct values: the exact built-in with frequencies is bounded
+        q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(probs[n])) for n in names]),
+                         F.col("_c"))
+        agg = counts.groupBy(*groups).agg(F.sum("_c").alias("n"), q.alias("_q"))
+        return agg.select(*groups, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    counts = counts.withColumn("_bkt", bkt)
+    w_local = Window.partitionBy("_bkt", *groups).orderBy(value).rowsBetween(*_BEFORE)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w_local), F.lit(0)))
+    per = bucket_offsets(counts, "_c", groups)
+    placed = (counts.join(per.select("_bkt", *groups, "_offset"), ["_bkt", *groups])
+              .select(*groups, value, "_bkt", (F.col("_offset") + F.col("_before")).alias("_start"),
+                      (F.col("_offset") + F.col("_before") + F.col("_c") - 1).alias("_end")))
+    if groups:
+        totals = per.groupBy(*groups).agg(F.sum("_n").alias("n"))
+        wanted = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p"))
+                           for n, p in probs.items()])
+        t = (totals.select(*groups, "n", F.explode(wanted).alias("_q"))
+             .select(*groups, "n", F.col("_q.name").alias("_name"),
+                     (F.col("_q.p") * (F.col("n") - 1)).alias("_pos")))
+        t = t.select(*groups, "n", "_name", (F.col("_pos") - F.floor("_pos")).alias("_frac"),
+                     F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_k"))
+        ranges = per.select(*groups, "_bkt", F.col("_offset").alias("_lo"),
+                            (F.col("_offset") + F.col("_n") - 1).alias("_hi"))
+        located = t.join(ranges, groups).where((F.col("_k") >= F.col("_lo")) & (F.col("_k") <= F.col("_hi"))) \
+            .select(*groups, "n", "_bkt", "_name", "_frac", "_k")
+    else:
+        # one row per bucket: find the bucket of every wanted position on the driver
+        rows = sorted((r["_bkt"], r["_offset"], r["_n"]) for r in per.collect())
+        n = sum(r[2] for r in rows)
+        wanted = []
+        for name, p in probs.items():
+            pos = p * (n - 1)
+            for k in {math.floor(pos), math.ceil(pos)}:
+                b = next(b for b, off, cnt in rows if off <= k <= off + cnt - 1)
+                wanted.append((name, pos - math.floor(pos), int(k), int(b), int(n)))
+        located = df.sparkSession.createDataFrame(
+            wanted, "_name string, _frac double, _k long, _bkt int, n long")
+    picked = (placed.join(F.broadcast(located), [*groups, "_bkt"])
               .where((F.col("_k") >= F.col("_start")) & (F.col("_k") <= F.col("_end")))
               .groupBy(*groups, "_name")
-              .agg(F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_vlo"),
-                   F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_vhi"),
-                   F.max("_frac").alias("_frac")))
-    picked = picked.withColumn(
-        "_q", F.col("_vlo").cast("double")
-        + F.col("_frac") * (F.col("_vhi").cast("double") - F.col("_vlo").cast("double")))
-    wide = picked.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs])
-    return totals.join(wide, groups, "left").select(*groups, "n", *probs)
+              .agg(F.min(F.col(value)).cast("double").alias("_vlo"),
+                   F.max(F.col(value)).cast("double").alias("_vhi"),
+                   F.max("_frac").alias("_frac"), F.max("n").alias("n")))
+    picked = picked.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
+    return picked.groupBy(*groups).agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name)
+                                 for name in names]).select(*groups, "n", *names)
 
 
 def running_total(df: DataFrame, order: str, amount: str, out: str) -> DataFrame:
     """Inclusive running sum of ``amount`` over rows sorted by ``order``.
 
-    ``order`` must be unique per row (aggregate first).  Runs in parallel
-    over deterministic key buckets with broadcast offsets.
+    ``order`` must be unique per row (aggregate first).  Large inputs run in
+    parallel over deterministic key buckets with broadcast offsets.
     """
-    bucketed = df.withColumn("_bkt", bucket_column(df, [order]))
-    w = Window.partitionBy("_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    bucketed = bucketed.withColumn("_local", F.sum(amount).over(w))
-    offsets = bucket_offsets(bucketed, amount).select("_bkt", "_offset")
-    return (bucketed.join(F.broadcast(offsets), "_bkt")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_bkt", "_offset", "_local"))
+    return _ordered(df, order, amount, out, inclusive=True)

@@ -1,10 +1,11 @@
-"""Global ranks computed without funnelling the table into one task.
+"""Global ranks computed without funnelling a large table into one task.
 
-A window with no ``partitionBy`` sorts the whole table in a single task.
-These helpers instead cut the sorted key range into deterministic buckets
-(see :mod:`tessera.operators.buckets`), rank inside each bucket in parallel
-and add the counts of all earlier buckets as a broadcast offset.  Equal
-keys always fall in the same bucket, so ties are handled inside a bucket.
+A window with no ``partitionBy`` sorts its whole input in a single task.
+These helpers rank only distinct keys, and when there are more than
+``ROWS_PER_BUCKET`` of them they cut the key range into deterministic
+buckets (see :mod:`tessera.operators.buckets`), rank inside each bucket in
+parallel and add the counts of all earlier buckets as a broadcast offset.
+Equal keys always fall in the same bucket, so ties stay inside a bucket.
 """
 
 from __future__ import annotations
@@ -16,28 +17,48 @@ from tessera.operators.buckets import bucket_column
 
 
 def bucket_offsets(bucketed: DataFrame, count_col: str, keys: list[str] | None = None) -> DataFrame:
-    """Per (keys, bucket): the sum of ``count_col`` over earlier buckets."""
+    """Per (keys, bucket): ``_n`` and the sum ``_offset`` over earlier buckets.
+
+    The result has one row per bucket (and key), so the window over it is
+    small whatever the input size.
+    """
     keys = keys or []
     per = bucketed.groupBy(*keys, "_bkt").agg(F.sum(count_col).alias("_n"))
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bkt") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    # one row per bucket (and key): a bounded table
     return per.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long"))
 
 
+def _ordered(df: DataFrame, order: str, count_col: str, local_col: str, inclusive: bool) -> DataFrame:
+    """Running sum of ``count_col`` in ``order``, bucketed when the input is large.
+
+    ``local_col`` is the sum over rows before (or up to, when ``inclusive``)
+    the row in the global order.
+    """
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    bkt, nb = bucket_column(df, [order])
+    if nb == 1:
+        # at most ROWS_PER_BUCKET keys: one ordered window is bounded
+        w = Window.orderBy(order).rowsBetween(*frame)
+        return df.withColumn(local_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)))
+    bucketed = df.withColumn("_bkt", bkt)
+    w = Window.partitionBy("_bkt").orderBy(order).rowsBetween(*frame)
+    bucketed = bucketed.withColumn("_local", F.coalesce(F.sum(count_col).over(w), F.lit(0)))
+    offsets = bucket_offsets(bucketed, count_col).select("_bkt", "_offset")
+    return (bucketed.join(F.broadcast(offsets), "_bkt")
+            .withColumn(local_col, F.col("_offset") + F.col("_local"))
+            .drop("_bkt", "_offset", "_local"))
+
+
 def dense_codes(df: DataFrame, col: str, out: str, null_code: int = -1) -> DataFrame:
     """0-based position of ``col`` among its sorted distinct non-NULL values.
 
     NULL gets ``null_code``.  Only the distinct values are ranked; the codes
     are joined back to every row.
     """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    values = values.withColumn("_bkt", bucket_column(values, [col]))
-    values = values.withColumn("_local", F.row_number().over(Window.partitionBy("_bkt").orderBy(col))) \
-        .withColumn("_one", F.lit(1))
-    offsets = bucket_offsets(values, "_one").select("_bkt", "_offset")
-    codes = values.join(F.broadcast(offsets), "_bkt").select(
-        col, (F.col("_offset") + F.col("_local") - 1).cast("int").alias(out))
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_one", F.lit(1))
+    codes = _ordered(values, col, "_one", "_before", inclusive=False).select(
+        col, F.col("_before").cast("int").alias(out))
     return (df.join(codes, on=col, how="left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(null_code)).cast("int")))
 
@@ -49,13 +70,8 @@ def average_rank_pct(df: DataFrame, col: str, out: str) -> DataFrame:
     counted.  Distinct values are counted first so heavy ties cost nothing.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_ties"))
-    counts = counts.withColumn("_bkt", bucket_column(counts, [col]))
-    w = Window.partitionBy("_bkt").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before_local", F.coalesce(F.sum("_ties").over(w), F.lit(0)))
-    offsets = bucket_offsets(counts, "_ties").select("_bkt", "_offset")
+    placed = _ordered(counts, col, "_ties", "_before", inclusive=False)
     total = df.where(F.col(col).isNotNull()).count()
-    ranks = counts.join(F.broadcast(offsets), "_bkt").select(
-        col,
-        ((F.col("_offset") + F.col("_before_local")
-          + (F.col("_ties") + 1) / 2.0) / F.lit(float(max(total, 1)))).alias(out))
+    ranks = placed.select(col, ((F.col("_before") + (F.col("_ties") + 1) / 2.0)
+                                / F.lit(float(max(total, 1)))).alias(out))
     return df.join(ranks, on=col, how="left")
