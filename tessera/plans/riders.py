@@ -292,10 +292,10 @@ def distance_bootstrap_ci(spark: SparkSession, data_dir: str, reps: int = 10_000
     s = riders.agg(F.count("avg_dist").alias("n"), F.avg("avg_dist").alias("mean"),
                    F.stddev_samp("avg_dist").alias("sd"))
     reps_df = poisson_bootstrap_means(riders, "avg_dist", reps, seed)
-    q = exact_quantiles(reps_df, [], "mean", {"low": 0.025, "high": 0.975}).drop("n")
-    one = F.lit(0).alias("_one")
-    return s.select("*", one).join(q.select("*", one), "_one").select(
-        F.col("n").cast("long"), "mean", "sd", "low", "high")
+    q = exact_quantiles(reps_df, [], "mean", {"low": 0.025, "high": 0.975}).first()
+    stats = s.first()
+    return spark.createDataFrame([(stats["n"], stats["mean"], stats["sd"], q["low"], q["high"])],
+                                 "n bigint, mean double, sd double, low double, high double")
 
 
 def retention_permutation_test(spark: SparkSession, data_dir: str, reps: int = 10_000,
