@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _PER_BUCKET = 64
 ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 1024
 
 
 def _order_key(values: tuple):
@@ -33,7 +34,7 @@ def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None,
     spark = df.sparkSession
     n = df.count()
     if buckets is None:
-        cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        cap = min(MAX_BUCKETS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         buckets = min(cap, -(-n // ROWS_PER_BUCKET))
     if buckets <= 1 or n <= ROWS_PER_BUCKET:
         return F.lit(0), 1

@@ -20,7 +20,7 @@ from tessera.functions.distributions import (normal_cdf, normal_quantile,
 from tessera.operators.profile import describe, histogram, pairwise_correlations, to_long
 from tessera.operators.quantiles import exact_quantiles, running_total
 from tessera.sources.schemas import RIDERS
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 NUMERIC = ["avg_dist", "avg_rating_by_driver", "avg_rating_of_driver", "surge_pct",
            "avg_surge", "trips_in_first_30_days", "weekday_pct"]
@@ -278,10 +278,8 @@ def poisson_bootstrap_means(df: DataFrame, col: str, reps: int, seed: int) -> Da
                 weights += w.sum(axis=0)
         yield pd.DataFrame({"rep": np.arange(reps, dtype=np.int32), "s": sums, "w": weights})
 
-    values = df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull())
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = values.repartition(parts)
-    sums = spread.mapInPandas(partial, "rep int, s double, w double")
+    values = spread(df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull()))
+    sums = values.mapInPandas(partial, "rep int, s double, w double")
     return sums.groupBy("rep").agg((F.sum("s") / F.sum("w")).alias("mean"))
 
 
