@@ -203,3 +203,22 @@ def t_quantile_values(p: float, df: float) -> float:
             hi = mid
     q = (lo + hi) / 2.0
     return q if p > 0.5 else -q
+
+
+def normal_upper_tail_sql(ax: str) -> str:
+    """The same P(Z > a) approximation as SQL text, for ``ax`` = a column >= 0.
+
+    Lets a SQL engine without ``erf`` state the exact figures these
+    expressions compute.
+    """
+    def horner(coefs):
+        acc = repr(coefs[0])
+        for c in coefs[1:]:
+            acc = f"({acc}) * {ax} + {c!r}"
+        return acc
+    cont = ax
+    for k in range(24, 0, -1):
+        cont = f"({ax} + {float(k)!r} / ({cont}))"
+    near = f"exp(-{ax} * {ax} / 2.0) * ({horner(_HART_NUM)}) / ({horner(_HART_DEN)})"
+    far = f"exp(-{ax} * {ax} / 2.0) / {cont} / {SQRT_2PI!r}"
+    return f"(CASE WHEN {ax} > 37.0 THEN 0.0 WHEN {ax} < 7.07106781186547 THEN {near} ELSE {far} END)"

@@ -83,6 +83,11 @@ def user_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_features(read_users(spark, data_dir), read_logins(spark, data_dir))
 
 
+def write_activity_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Build the account feature table and write it as CSV files with a header."""
+    user_activity_features(spark, data_dir).write.mode("overwrite").option("header", True).csv(out_dir)
+
+
 USER_ACTIVITY_FEATURES_SQL = """
 WITH d AS (SELECT DISTINCT user_id, CAST(time_stamp AS DATE) AS day FROM logins),
 q AS (SELECT user_id, day, LAG(day, 3) OVER (PARTITION BY user_id ORDER BY day) AS prev FROM d),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import business_month_end, month_column_date
-from tessera.functions.distributions import normal_two_sided_p
+from tessera.functions.distributions import normal_two_sided_p, normal_upper_tail_sql
 from tessera.operators.cashflow import balance_after, level_payment, running_irr
 from tessera.sources.tables import read_table
 
@@ -459,3 +459,18 @@ SELECT band, date, rows, mean_ptr, pct_chg,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum_pct_chg
 FROM c
 """
+
+STATE_CASH_FLOW_COMPARISON_SQL = f"""
+WITH m AS ({RENTAL_RETURNS_MODEL_SQL}), st AS (SELECT DISTINCT RegionID, State FROM ({RENTAL_PANEL_BUILD_SQL})),
+s AS (SELECT State, COUNT(*) AS n, AVG(net_cf) AS m, VAR_SAMP(net_cf) AS v FROM m JOIN st USING (RegionID)
+      WHERE net_cf IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2),
+p AS (SELECT a.State AS state_a, b.State AS state_b, a.m AS mean_a, b.m AS mean_b,
+             CASE WHEN SQRT(a.v / a.n + b.v / b.n) > 0 THEN (a.m - b.m) / SQRT(a.v / a.n + b.v / b.n) END AS z
+      FROM s a JOIN s b ON a.State < b.State),
+q AS (SELECT *, ABS(z) AS ax FROM p),
+r AS (SELECT state_a, state_b, mean_a, mean_b, z,
+             CASE WHEN z IS NOT NULL THEN LEAST(1.0, 2.0 * {normal_upper_tail_sql("ax")}) END AS p_value FROM q)
+SELECT *, COALESCE(p_value < 0.01, FALSE) AS reject,
+       AVG(CAST(COALESCE(p_value < 0.01, FALSE) AS DOUBLE)) OVER () AS share_rejected
+FROM r
+"""

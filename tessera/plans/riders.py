@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.distributions import (normal_cdf, normal_quantile,
                                              normal_two_sided_p, normal_upper_tail,
-                                             t_two_sided_p)
+                                             normal_upper_tail_sql, t_two_sided_p)
 from tessera.operators.profile import describe, histogram, pairwise_correlations, to_long
 from tessera.operators.quantiles import exact_quantiles, running_total
 from tessera.sources.schemas import RIDERS
@@ -196,6 +196,27 @@ def rating_one_sample_z(spark: SparkSession, data_dir: str, mu: float = 4.8,
     return s.select("n", "mean", "sd", "z", "p_value", (F.col("p_value") < alpha).alias("reject"))
 
 
+RATING_ONE_SAMPLE_Z_SQL = f"""
+WITH s AS (SELECT COUNT(*) AS n, AVG(avg_rating_by_driver) AS mean, STDDEV_SAMP(avg_rating_by_driver) AS sd
+           FROM riders WHERE avg_rating_by_driver IS NOT NULL),
+z AS (SELECT *, (mean - 4.8) / (sd / SQRT(n)) AS z FROM s),
+a AS (SELECT *, ABS(z) AS ax FROM z),
+p AS (SELECT *, LEAST(1.0, 2.0 * {normal_upper_tail_sql("ax")}) AS p_value FROM a)
+SELECT n, mean, sd, z, p_value, p_value < 0.05 AS reject FROM p
+"""
+
+RIDER_ECDF_SQL = f"""
+WITH s AS (SELECT COUNT(*) AS n, AVG(trips_in_first_30_days) AS mu, STDDEV_SAMP(trips_in_first_30_days) AS sd
+           FROM riders),
+c AS (SELECT trips_in_first_30_days AS value, COUNT(*) AS count FROM riders GROUP BY 1),
+r AS (SELECT c.*, SUM(count) OVER (ORDER BY value) AS cum, (value - s.mu) / s.sd AS z, s.n FROM c, s),
+a AS (SELECT *, ABS(z) AS ax FROM r)
+SELECT CAST(value AS INTEGER) AS value, count, cum / n AS cum_share,
+       CASE WHEN z >= 0 THEN 1.0 - {normal_upper_tail_sql("ax")} ELSE {normal_upper_tail_sql("ax")} END AS normal_cdf
+FROM a
+"""
+
+
 def distance_reference_interval(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
     """mean +- z sd of trip distance and how many riders fall outside it."""
     r = read_riders(spark, data_dir).where(F.col("avg_dist").isNotNull())
@@ -255,6 +276,20 @@ def retention_two_proportion_z(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("diff") + F.col("margin")).alias("ci_high"))
 
 
+RETENTION_TWO_PROPORTION_Z_SQL = f"""
+WITH b AS ({RIDER_RETENTION_BUILD_SQL}),
+s AS (SELECT COUNT(*) FILTER (WHERE black = 1) AS n_a, COUNT(*) FILTER (WHERE black = 0) AS n_b,
+             AVG(CASE WHEN black = 1 THEN active END) AS rate_a, AVG(CASE WHEN black = 0 THEN active END) AS rate_b
+      FROM b),
+d AS (SELECT *, rate_a - rate_b AS diff,
+             SQRT(rate_a * (1 - rate_a) / n_a + rate_b * (1 - rate_b) / n_b) AS se FROM s),
+z AS (SELECT *, diff / se AS z, ABS(diff / se) AS ax FROM d)
+SELECT n_a, n_b, rate_a, rate_b, diff, se, z, LEAST(1.0, 2.0 * {normal_upper_tail_sql("ax")}) AS p_value,
+       1.96 * se AS margin, diff - 1.96 * se AS ci_low, diff + 1.96 * se AS ci_high
+FROM z
+"""
+
+
 def poisson_bootstrap_means(df: DataFrame, col: str, reps: int, seed: int) -> DataFrame:
     """Replicate means of ``col`` under the Poisson bootstrap.
 

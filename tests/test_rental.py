@@ -58,3 +58,7 @@ def test_amortization_schedule_properties(spark):
         loan = 0.8 * 100000.0 * rid
         assert math.isclose(-g.prin_pmt.sum(), loan, rel_tol=1e-6)
         assert g.mort_balance.iloc[-1] < 1e-6
+
+
+def test_state_comparison_matches_sql(spark, sf01):
+    assert_same(RP.state_cash_flow_comparison(spark, sf01), sf01, RP.STATE_CASH_FLOW_COMPARISON_SQL)

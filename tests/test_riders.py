@@ -82,3 +82,8 @@ def test_shapiro_wilk_properties(spark):
 def test_normality_job(spark, sf01):
     got = R.rating_normality_test(spark, sf01).collect()
     assert got and all(0 <= r.p_value <= 1 for r in got)
+
+
+@pytest.mark.parametrize("name", ["RATING_ONE_SAMPLE_Z", "RIDER_ECDF", "RETENTION_TWO_PROPORTION_Z"])
+def test_normal_based_jobs_match_sql(spark, sf01, name):
+    assert_same(getattr(R, name.lower())(spark, sf01), sf01, getattr(R, name + "_SQL"), digits=9)
