@@ -134,3 +134,38 @@ def group_pairs(stats: DataFrame, key: str) -> DataFrame:
     a = stats.select(*[F.col(c).alias(f"{c}_a") for c in stats.columns])
     b = stats.select(*[F.col(c).alias(f"{c}_b") for c in stats.columns])
     return a.join(F.broadcast(b), F.col(f"{key}_a") < F.col(f"{key}_b"))
+
+
+def slice_sorted(df: DataFrame, order: str, head: int = 0, tail: int = 0) -> DataFrame:
+    """Drop the first ``head`` and last ``tail`` rows in ``order`` (unique keys).
+
+    Global positions come from bucketed running counts, so no task sorts
+    the whole table.
+    """
+    from tessera.operators.ranking import _ordered
+    numbered = _ordered(df.withColumn("_one", F.lit(1)), order, "_one", "_pos", inclusive=True)
+    total = df.count()
+    return numbered.where((F.col("_pos") > head) & (F.col("_pos") <= total - tail)).drop("_one", "_pos")
+
+
+def normalize_text(col: str, rules: list[tuple[str, str, bool]]) -> Column:
+    """Apply ordered replacements; each rule is (pattern, replacement, is_regex).
+
+    Literal rules replace every exact occurrence, regex rules every match.
+    """
+    out = F.col(col)
+    for pattern, repl, is_regex in rules:
+        out = F.regexp_replace(out, pattern, repl) if is_regex else F.replace(out, F.lit(pattern), F.lit(repl))
+    return out
+
+
+def standardize(df: DataFrame, cols: list[str], ddof: int = 0, stats_from: DataFrame | None = None) -> DataFrame:
+    """z-scores with population (ddof 0) or sample (ddof 1) deviation.
+
+    ``stats_from`` supplies the rows the means and deviations come from
+    (e.g. training rows only); by default ``df`` itself.
+    """
+    src = stats_from if stats_from is not None else df
+    sd = F.stddev_pop if ddof == 0 else F.stddev_samp
+    stats = src.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[sd(c).alias(f"s_{c}") for c in cols]).first()
+    return df.withColumns({c: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in cols})

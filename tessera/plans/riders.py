@@ -474,19 +474,28 @@ def shapiro_wilk(df: DataFrame, group: str, value: str) -> DataFrame:
                       F.col("W").alias("statistic"), p.alias("p_value"))
 
 
-def rating_normality_test(spark: SparkSession, data_dir: str, max_sw: int = 5000,
-                          alpha: float = 0.05) -> DataFrame:
-    """Shapiro-Wilk per city up to ``max_sw`` ratings, Jarque-Bera above."""
-    r = read_riders(spark, data_dir).where(F.col("avg_rating_by_driver").isNotNull()) \
-        .select("city", F.col("avg_rating_by_driver").alias("v"))
-    sizes = r.groupBy("city").agg(
+def normality_by_group(df: DataFrame, group: str, value: str, max_sw: int = 5000,
+                       alpha: float = 0.05) -> DataFrame:
+    """Shapiro-Wilk per group up to ``max_sw`` values, Jarque-Bera above.
+
+    Only groups small enough for Shapiro-Wilk are ranked; large groups need
+    just their moments, one aggregation pass.
+    """
+    v = df.where(F.col(value).isNotNull()).select(group, F.col(value).alias("v"))
+    sizes = v.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.skewness("v").alias("S"), F.kurtosis("v").alias("Kx"))
     sizes = sizes.where(F.col("n") >= 3)
-    small = r.join(sizes.where(F.col("n") <= max_sw).select("city"), "city")
-    sw = shapiro_wilk(small, "city", "v").withColumn("test", F.lit("shapiro_wilk"))
+    small = v.join(sizes.where(F.col("n") <= max_sw).select(group), group)
+    sw = shapiro_wilk(small, group, "v").withColumn("test", F.lit("shapiro_wilk"))
     jb_stat = F.col("n") / 6.0 * (F.col("S") ** 2 + F.col("Kx") ** 2 / 4.0)
     jb = sizes.where(F.col("n") > max_sw).select(
-        "city", "n", F.lit("jarque_bera").alias("test"), jb_stat.alias("statistic"),
+        group, "n", F.lit("jarque_bera").alias("test"), jb_stat.alias("statistic"),
         F.exp(-jb_stat / 2.0).alias("p_value"))
-    out = sw.select("city", "n", "test", "statistic", "p_value").unionByName(jb)
+    out = sw.select(group, "n", "test", "statistic", "p_value").unionByName(jb)
     return out.withColumn("normal", F.coalesce(F.col("p_value") >= alpha, F.lit(False)))
+
+
+def rating_normality_test(spark: SparkSession, data_dir: str, max_sw: int = 5000,
+                          alpha: float = 0.05) -> DataFrame:
+    """Normality of drivers' ratings of riders per city."""
+    return normality_by_group(read_riders(spark, data_dir), "city", "avg_rating_by_driver", max_sw, alpha)

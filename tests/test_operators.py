@@ -114,3 +114,20 @@ def test_many_buckets_match_python(spark, monkeypatch):
     rt = running_total(spark.createDataFrame([(i, i % 3) for i in range(100)], "k int, c int"), "k", "c", "cum")
     want = np.cumsum([i % 3 for i in range(100)])
     assert sorted((r.k, r.cum) for r in rt.collect()) == [(i, int(want[i])) for i in range(100)]
+
+
+def test_slice_text_rules_standardize(spark, monkeypatch):
+    import numpy as np
+    from tessera.operators import buckets
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 9)
+    df = spark.range(60).repartition(4)
+    got = sorted(r.id for r in FR.slice_sorted(df, "id", head=5, tail=7).collect())
+    assert got == list(range(5, 53))
+    t = spark.createDataFrame([("St. Mary city, Alabama",), (None,)], "s string")
+    rules = [(r",.*$", "", True), ("St.", "Saint", False), ("city", "City", False)]
+    assert [r.x for r in t.select(FR.normalize_text("s", rules).alias("x")).collect()] == ["Saint Mary City", None]
+    z = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (6.0,)], "x double")
+    vals = np.array([1.0, 2.0, 3.0, 6.0])
+    for ddof in (0, 1):
+        got = sorted(r.x for r in FR.standardize(z, ["x"], ddof).collect())
+        assert np.allclose(got, (vals - vals.mean()) / vals.std(ddof=ddof))

@@ -87,3 +87,19 @@ def test_normality_job(spark, sf01):
 @pytest.mark.parametrize("name", ["RATING_ONE_SAMPLE_Z", "RIDER_ECDF", "RETENTION_TWO_PROPORTION_Z"])
 def test_normal_based_jobs_match_sql(spark, sf01, name):
     assert_same(getattr(R, name.lower())(spark, sf01), sf01, getattr(R, name + "_SQL"), digits=9)
+
+
+def test_jarque_bera_branch(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=6000)
+    y = rng.exponential(size=6000)
+    rows = [("big_normal", float(v)) for v in x] + [("big_skewed", float(v)) for v in y]
+    rows += [("small", float(v)) for v in rng.normal(size=50)]
+    got = {r.g: r for r in R.normality_by_group(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}
+    assert got["small"].test == "shapiro_wilk" and got["big_normal"].test == "jarque_bera"
+    m = x - x.mean()
+    s_, k_ = (m ** 3).mean() / (m ** 2).mean() ** 1.5, (m ** 4).mean() / (m ** 2).mean() ** 2
+    jb = len(x) / 6 * (s_ ** 2 + (k_ - 3) ** 2 / 4)
+    assert math.isclose(got["big_normal"].statistic, jb, rel_tol=1e-9)
+    assert math.isclose(got["big_normal"].p_value, math.exp(-jb / 2), rel_tol=1e-9)
+    assert not got["big_skewed"].normal
