@@ -30,18 +30,30 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return spark
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The location comes from ``spark.checkpoint.dir`` on the session, which a
-    cluster sets to storage every executor can reach.  Each call returns a new
-    sub-folder name so concurrent jobs never collide.
+    A cluster must set it to storage every executor can reach.  Only a
+    single-machine session (``local`` master) without one gets a fresh
+    temporary folder, since there every task sees the same disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        base = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        return base
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint location.
+
+    Each call returns a new sub-folder name so concurrent jobs never collide.
+    """
+    return f"{checkpoint_base(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -64,8 +76,5 @@ def reliable_checkpoint(df):
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(checkpoint_base(spark))
     return df.checkpoint(eager=True)
