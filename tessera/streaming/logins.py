@@ -52,6 +52,25 @@ def run_login_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     return sink.read(spark)
 
 
+def run_closed_interval_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                               minutes: int = 15, lateness: str = LATENESS,
+                               file_glob: str = "logins.parquet") -> DataFrame:
+    """Append each interval's final count once the watermark has closed it.
+
+    The output table only ever gains rows, never rewrites them; intervals
+    within ``lateness`` of the newest login stay open until later data moves
+    the watermark past them.
+    """
+    src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
+    agg = src.groupBy(F.window("_event_time", f"{minutes} minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("login_ct"))
+    out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("interval_start"), "login_ct")
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(COUNTS).parquet(out_dir)
+
+
 def login_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute login counts maintained by a stream over the login table."""
     base = shared_dir(spark, "login-counts")

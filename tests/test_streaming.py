@@ -59,3 +59,20 @@ def test_adoption_flags_stream_equals_batch(spark, sf01):
     got = S.run_adoption_flags(spark, src, users, f"{work}/out", f"{work}/ck", file_glob="logins-*.parquet")
     want = eng.adoption_flags(users, eng.read_logins(spark, sf01))
     assert rows(got.toPandas(), 6) == rows(want.toPandas(), 6)
+
+
+def test_closed_intervals_append_only(spark, sf01):
+    src, rest = _split_source(sf01)
+    work = tempfile.mkdtemp(prefix="run-")
+    first = S.run_closed_interval_counts(spark, src, f"{work}/out", f"{work}/ck", file_glob="logins-*.parquet")
+    before = {r.interval_start: r.login_ct for r in first.collect()}
+    pq.write_table(rest, os.path.join(src, "logins-2.parquet"))
+    second = S.run_closed_interval_counts(spark, src, f"{work}/out", f"{work}/ck", file_glob="logins-*.parquet")
+    after = second.toPandas()
+    # rows are only appended: no interval is written twice
+    assert after.interval_start.is_unique
+    batch = {r.interval_start: r.login_ct for r in eng.interval_counts(
+        spark.read.schema(LOGINS).parquet(os.path.join(sf01, "logins.parquet"))).collect()}
+    for r in after.itertuples():
+        assert batch[r.interval_start.to_pydatetime()] == r.login_ct
+    assert len(after) >= len(before)
