@@ -65,3 +65,11 @@ def test_facility_id_reports(spark, sf01, odd_dir):
     for d in (sf01, odd_dir):
         assert_same(FR.facilities_by_id(spark, d), d, FR.FACILITIES_BY_ID_SQL)
         assert_same(FR.facility_users(spark, d), d, FR.FACILITY_USERS_SQL)
+
+
+def test_engagement_odd_rows(spark, odd_dir):
+    for fn, sql in ((eng.user_activity_features, eng.USER_ACTIVITY_FEATURES_SQL),
+                    (eng.creation_source_adoption, eng.CREATION_SOURCE_ADOPTION_SQL),
+                    (eng.login_counts_15min, eng.LOGIN_COUNTS_15MIN_SQL),
+                    (eng.login_time_of_day, eng.LOGIN_TIME_OF_DAY_SQL)):
+        assert_same(fn(spark, odd_dir), odd_dir, sql)
