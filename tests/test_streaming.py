@@ -76,3 +76,12 @@ def test_closed_intervals_append_only(spark, sf01):
     for r in after.itertuples():
         assert batch[r.interval_start.to_pydatetime()] == r.login_ct
     assert len(after) >= len(before)
+
+
+def test_streams_on_odd_rows(spark, odd_dir):
+    from helpers import assert_same
+    for fn, sql in ((S.login_counts_stream, S.LOGIN_COUNTS_STREAM_SQL),
+                    (S.daily_logins_stream, S.DAILY_LOGINS_STREAM_SQL),
+                    (S.login_stream_ingest, S.LOGIN_STREAM_INGEST_SQL),
+                    (S.stream_adoption_flags, S.STREAM_ADOPTION_FLAGS_SQL)):
+        assert_same(fn(spark, odd_dir), odd_dir, sql)
