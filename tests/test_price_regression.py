@@ -66,3 +66,12 @@ def test_qq_table(spark, sf01):
     assert np.allclose(got.sample_quantile.to_numpy(), want, rtol=1e-6, atol=1e-9)
     assert math.isclose(got.normal_quantile.iloc[49], 0.0, abs_tol=1e-9)
     assert math.isclose(got.normal_quantile.iloc[0], NormalDist().inv_cdf(0.01), rel_tol=1e-8)
+
+
+def test_ols_odd_rows(spark, odd_dir):
+    X, y, beta, resid = _numpy_fit(odd_dir)
+    got = PR.lineitem_ols(spark, odd_dir).toPandas().set_index("term")
+    assert got.n.iloc[0] == len(y)
+    for i, term in enumerate(["intercept", "l_quantity", "l_discount", "l_tax"]):
+        assert math.isclose(got.loc[term, "coef"], beta[i], rel_tol=1e-7, abs_tol=1e-6)
+    assert math.isclose(PR.regression_influence(spark, odd_dir).toPandas().leverage.sum(), 4.0, rel_tol=1e-6)
