@@ -169,7 +169,8 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
     panel = panel.withColumn("date", business_month_end(F.col("month")))
     day_rates = daily_rates(rates).where(F.col("rate").isNotNull()) \
         .select(F.col("Date").alias("date"), F.col("rate").alias("mort_rate"))
-    tax = clean_county_taxes(taxes).select("State", "CountyName", F.col("tax_rate").alias("county_avg"))
+    # one row per county: repeated sheet rows must not repeat panel rows
+    tax = clean_county_taxes(taxes).groupBy("State", "CountyName").agg(F.max("tax_rate").alias("county_avg"))
     ins = insurance.select("State", "monthly_insurance")
     panel = (panel.join(F.broadcast(day_rates), "date")
              .join(F.broadcast(tax), ["State", "CountyName"])
@@ -241,7 +242,7 @@ k AS (SELECT *, CAST(CASE dayofweek(last_day(month)) WHEN 6 THEN last_day(month)
 r AS (SELECT "Date" AS date, AVG(MortgageRateConventionalFixed) / 100 AS mort_rate FROM mortgage_rates
       GROUP BY 1 HAVING COUNT(MortgageRateConventionalFixed) > 0),
 t AS (SELECT State, replace(replace(trim(split_part(CountyName, ',', 1)), 'St.', 'Saint'), 'city', 'City') AS CountyName,
-             county_avg / 1000 AS county_avg FROM county_taxes WHERE CountyName IS NOT NULL),
+             MAX(county_avg / 1000) AS county_avg FROM county_taxes WHERE CountyName IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT k.*, r.mort_rate, t.county_avg, i.monthly_insurance FROM k JOIN r USING (date)
       JOIN t ON t.State = k.State AND t.CountyName = k.CountyName JOIN state_insurance i ON i.State = k.State),
 a AS (SELECT *, value / AVG(value) OVER (PARTITION BY State, date) AS size_adj_pct,

@@ -62,3 +62,14 @@ def test_amortization_schedule_properties(spark):
 
 def test_state_comparison_matches_sql(spark, sf01):
     assert_same(RP.state_cash_flow_comparison(spark, sf01), sf01, RP.STATE_CASH_FLOW_COMPARISON_SQL)
+
+
+@pytest.mark.parametrize("name", ["MORTGAGE_RATE_MONTH_END", "RENTAL_RETURNS_MODEL", "STATE_CASH_FLOW_SUMMARY",
+                                  "VALUE_BAND_TREND", "STATE_CASH_FLOW_COMPARISON"])
+def test_rental_models_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(RP, name.lower())(spark, odd_dir), odd_dir, getattr(RP, name + "_SQL"))
+
+
+def test_panel_key_is_unique_on_odd_rows(spark, odd_dir):
+    panel = RP.rental_panel_build(spark, odd_dir)
+    assert panel.count() == panel.select("RegionID", "date").distinct().count()
