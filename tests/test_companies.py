@@ -18,7 +18,9 @@ def test_company_jobs_odd_rows(spark, odd_dir, name):
     assert_same(getattr(C, name.lower())(spark, odd_dir), odd_dir, getattr(C, name + "_SQL"))
 
 
-def test_null_profile(spark, sf01):
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_null_profile(spark, request, which):
+    sf01 = request.getfixturevalue(which)
     got = C.company_null_profile(spark, sf01).toPandas()
     assert set(got.table_name) == set(C.COMPANY_TABLES)
     for t in C.COMPANY_TABLES:
