@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +40,12 @@ def checkpoint_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
-    if spark.sparkContext.master.startswith("local"):
-        import tempfile
-        base = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        return base
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
@@ -56,17 +56,6 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        base = fallback
-    spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def reliable_checkpoint(df):
     """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -1,12 +1,11 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tessera.session import build_session, ensure_checkpoint_dir
+from tessera.session import build_session
 
 
 def data_root() -> str:
@@ -21,7 +20,6 @@ def spark():
     session = build_session("local[4]", "tessera-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.driver.memory": "4g"})
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="tessera-ckpt-"))
     yield session
 
 
