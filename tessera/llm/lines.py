@@ -25,6 +25,8 @@ from tessera.sources.tables import read_table
 #: Base-2 logarithm of a sketch's registers.
 PRECISION = 12
 SEED = 42
+#: Most widespread lines that are sent to every task; more are joined by a shuffle.
+BROADCAST_LINES = 500_000
 
 
 def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -67,7 +69,10 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def remove_repeated_lines(docs: DataFrame, least_sites: int = 10, least_words: int = 3) -> DataFrame:
     """``doc`` (the row as it came), ``text`` without widespread lines, and ``removed``, how many of them it had."""
     lines = document_lines(docs, least_words)
-    gone = (lines.join(widespread_lines(lines, least_sites), "line").where(F.col("doc_id") != F.col("home"))
+    widespread = reliable_checkpoint(widespread_lines(lines, least_sites))
+    if widespread.count() <= BROADCAST_LINES:
+        widespread = F.broadcast(widespread)
+    gone = (lines.join(widespread, "line").where(F.col("doc_id") != F.col("home"))
             .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")))
     return (docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("of"), "left")
             .select("doc", without_lines("doc.text", "lines").alias("text"),

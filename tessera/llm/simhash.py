@@ -13,7 +13,8 @@ are compared once, and a crowded key is split into cells of bounded size, each
 of which returns a spanning forest of its links instead of all of them.
 
 Null and empty texts have the fingerprint 0.  Documents without an id get a
-fingerprint and the group of the documents they match, or NULL without any.
+fingerprint and the group of those with the same one, or NULL; they link no
+others.
 """
 
 from __future__ import annotations
