@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import exact_quantiles
@@ -30,6 +30,23 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def bin_edge(i: Column, low: Column, high: Column, bins: Column) -> Column:
+    """Lower edge of the ``i``-th of ``bins`` equal-width bins, counted from 0."""
+    return low + i * (high - low) / bins
+
+
+def bin_index(value: Column, low: Column, high: Column, bins: Column) -> Column:
+    """The bin, from 0, whose printed edges hold the value: [lower, upper), the last one with ``high``.
+
+    Division can round a value on an edge into the bin beside it, so the
+    result is compared with the edges themselves.
+    """
+    guess = F.floor((value - low) / ((high - low) / bins)).cast("int")
+    near = (guess + (value >= bin_edge(guess + 1, low, high, bins)).cast("int")
+            - (value < bin_edge(guess, low, high, bins)).cast("int"))
+    return F.when(high > low, F.greatest(F.lit(0), F.least(near, bins.cast("int") - 1))).otherwise(0)
+
+
 def histogram(long: DataFrame, bins: int = 10, group: str = "column_name",
               value: str = "value") -> DataFrame:
     """Equal-width bins between each group's min and max, empty bins listed.
@@ -42,18 +59,14 @@ def histogram(long: DataFrame, bins: int = 10, group: str = "column_name",
                                     F.count(F.lit(1)).alias("_total"))
     spans = spans.withColumn("_bins", F.when(F.col("_hi") > F.col("_lo"), F.lit(bins))
                              .otherwise(F.lit(1)))
-    width = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
-    idx = F.least(F.floor((F.col(value) - F.col("_lo")) / width).cast("int"),
-                  F.col("_bins") - 1)
-    idx = F.when(F.col("_hi") > F.col("_lo"), idx).otherwise(F.lit(0))
+    idx = bin_index(F.col(value), F.col("_lo"), F.col("_hi"), F.col("_bins"))
     counts = (vals.join(F.broadcast(spans), group)
               .groupBy(group, idx.alias("_idx")).agg(F.count(F.lit(1)).alias("count")))
     grid = spans.select(group, "_lo", "_hi", "_bins", "_total",
                         F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)).alias("_idx"))
-    w = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
-    lower = F.col("_lo") + F.col("_idx") * w
+    lower = bin_edge(F.col("_idx"), F.col("_lo"), F.col("_hi"), F.col("_bins"))
     upper = F.when(F.col("_idx") == F.col("_bins") - 1, F.col("_hi")) \
-        .otherwise(F.col("_lo") + (F.col("_idx") + 1) * w)
+        .otherwise(bin_edge(F.col("_idx") + 1, F.col("_lo"), F.col("_hi"), F.col("_bins")))
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     return (grid.join(counts, [group, "_idx"], "left")
             .select(group, (F.col("_idx") + 1).cast("int").alias("bin"),

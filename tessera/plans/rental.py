@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import business_month_end, month_column_date
 from tessera.functions.distributions import normal_two_sided_p, normal_upper_tail_sql
 from tessera.operators.cashflow import balance_after, level_payment, running_irr
+from tessera.operators.profile import bin_index
 from tessera.sources.tables import read_table
 
 VALUE, RENT, PTR = "neighborhood_value_sfr", "neighborhood_rent_sfr", "neighborhood_price_to_rent"
@@ -148,7 +149,7 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
     bounded tables (days, counties, states x dates) joined as broadcasts, so
     the region partitioning is never shuffled again.
     """
-    long = metric_long(region_months.where(F.col("metric").isin(VALUE, RENT)), first_month) \
+    long = metric_long(region_months, first_month) \
         .repartition("RegionID")
     panel = long.groupBy("RegionID", "month").agg(
         F.max("RegionName").alias("RegionName"), F.max("State").alias("State"),
@@ -170,7 +171,7 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
     day_rates = daily_rates(rates).where(F.col("rate").isNotNull()) \
         .select(F.col("Date").alias("date"), F.col("rate").alias("mort_rate"))
     # one row per county: repeated sheet rows must not repeat panel rows
-    tax = clean_county_taxes(taxes).groupBy("State", "CountyName").agg(F.max("tax_rate").alias("county_avg"))
+    tax = clean_county_taxes(taxes).groupBy("State", "CountyName").agg(F.avg("tax_rate").alias("county_avg"))
     ins = insurance.select("State", "monthly_insurance")
     panel = (panel.join(F.broadcast(day_rates), "date")
              .join(F.broadcast(tax), ["State", "CountyName"])
@@ -217,7 +218,7 @@ def _long_sql() -> str:
     return f"""
 SELECT RegionID, RegionName, State, CountyName, metric,
        CAST(strptime(replace(substr(col, 2), '_', '-') || '-01', '%Y-%m-%d') AS DATE) AS month, v
-FROM (SELECT DISTINCT * FROM region_months WHERE metric IN ('{VALUE}', '{RENT}'))
+FROM (SELECT DISTINCT * FROM region_months)
 UNPIVOT (v FOR col IN ({cols}))
 """
 
@@ -242,7 +243,7 @@ k AS (SELECT *, CAST(CASE dayofweek(last_day(month)) WHEN 6 THEN last_day(month)
 r AS (SELECT "Date" AS date, AVG(MortgageRateConventionalFixed) / 100 AS mort_rate FROM mortgage_rates
       GROUP BY 1 HAVING COUNT(MortgageRateConventionalFixed) > 0),
 t AS (SELECT State, replace(replace(trim(split_part(CountyName, ',', 1)), 'St.', 'Saint'), 'city', 'City') AS CountyName,
-             MAX(county_avg / 1000) AS county_avg FROM county_taxes WHERE CountyName IS NOT NULL GROUP BY 1, 2),
+             AVG(county_avg / 1000) AS county_avg FROM county_taxes WHERE CountyName IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT k.*, r.mort_rate, t.county_avg, i.monthly_insurance FROM k JOIN r USING (date)
       JOIN t ON t.State = k.State AND t.CountyName = k.CountyName JOIN state_insurance i ON i.State = k.State),
 a AS (SELECT *, value / AVG(value) OVER (PARTITION BY State, date) AS size_adj_pct,
@@ -283,7 +284,7 @@ def returns_model(panel: DataFrame, purchase_date: str = "2019-05-31", full_mont
     bal = balance_after(F.col("_L"), F.col("r"), F.col("_pmt"), F.col("period"))
     prev = balance_after(F.col("_L"), F.col("r"), F.col("_pmt"), F.col("period") - 1)
     df = df.withColumn("mort_balance", bal).withColumn("_prev_bal", prev)
-    paid_off = F.col("_prev_bal") <= 0
+    paid_off = F.col("period") > n
     df = df.withColumn("int_pmt", F.when(paid_off, 0.0).otherwise(-F.col("r") * F.col("_prev_bal")))
     df = df.withColumn("prin_pmt", F.when(paid_off, 0.0).otherwise(F.col("_pmt") - F.col("int_pmt")))
     df = df.withColumn("cum_deprec", F.greatest(-F.col("P"), -F.col("P") * F.col("period") / deprec_months))
@@ -298,7 +299,7 @@ def returns_model(panel: DataFrame, purchase_date: str = "2019-05-31", full_mont
     df = df.withColumn("cfs_plus_sale", F.col("after_tax_proceeds") + F.col("net_cf"))
     return df.select("RegionID", "date", "period", "prin_pmt", "int_pmt", "mort_balance", "cum_deprec",
                      "book_value", "net_cf", "after_tax_proceeds", "cfs_plus_sale", "State", "P",
-                     "value", "rent", "price_to_rent", "county_avg", "monthly_insurance")
+                     "RegionName", "value", "rent", "price_to_rent", "county_avg", "monthly_insurance")
 
 
 RETURN_COLUMNS = ["RegionID", "date", "period", "prin_pmt", "int_pmt", "mort_balance", "cum_deprec",
@@ -311,6 +312,16 @@ def rental_returns_model(spark: SparkSession, data_dir: str, purchase_date: str
     return returns_model(panel, purchase_date).select(*RETURN_COLUMNS)
 
 
+def rental_shortlist(spark: SparkSession, data_dir: str, max_value: float = 500_000.0, skip: int = 0,
+                     take: int = 10) -> DataFrame:
+    """Per state, the affordable regions with the highest cash flow in the first month."""
+    rows = returns_model(rental_panel_build(spark, data_dir)).where(
+        (F.col("period") == 1) & F.col("net_cf").isNotNull() & (F.col("value") <= max_value))
+    best = Window.partitionBy("State").orderBy(F.desc("net_cf"), "RegionID")
+    return (rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank").between(skip + 1, skip + take))
+            .select("State", "rank", "RegionID", "RegionName", "value", "rent", "net_cf"))
+
+
 def rental_running_irr(spark: SparkSession, data_dir: str, sale_month: int = 0,
                        purchase_date: str = "2019-05-31") -> DataFrame:
     """Monthly IRR for every holding length; a sale month ends the series."""
@@ -398,8 +409,7 @@ def pair_bins(df: DataFrame, measures: list[str], bins: int = 10) -> DataFrame:
                                      F.min("yv").alias("ylo"), F.max("yv").alias("yhi"))
 
     def bin_of(v, lo, hi):
-        idx = F.floor((F.col(v) - F.col(lo)) / ((F.col(hi) - F.col(lo)) / bins)).cast("int") + 1
-        return F.when(F.col(hi) > F.col(lo), F.least(idx, F.lit(bins))).otherwise(F.lit(1))
+        return bin_index(F.col(v), F.col(lo), F.col(hi), F.lit(bins)) + 1
 
     return (long.join(F.broadcast(rng), ["x", "y"])
             .groupBy("x", "y", bin_of("xv", "xlo", "xhi").alias("x_bin"),
@@ -425,10 +435,10 @@ x AS (SELECT p.*, b.P, b.r, 0.8 * b.P AS L,
 y AS (SELECT *, GREATEST(0, L * POW(1 + r, k) + pmt * (POW(1 + r, k) - 1) / r) AS bal,
              GREATEST(0, L * POW(1 + r, k - 1) + pmt * (POW(1 + r, k - 1) - 1) / r) AS prev,
              GREATEST(-P, -P * k / 330) AS cum_deprec FROM x),
-z AS (SELECT *, CASE WHEN prev <= 0 THEN 0 ELSE -r * prev END AS int_pmt, 11 * rent / 12 AS gr FROM y),
+z AS (SELECT *, CASE WHEN k > 360 THEN 0 ELSE -r * prev END AS int_pmt, 11 * rent / 12 AS gr FROM y),
 n AS (SELECT *, gr + int_pmt + adj_mo_ins - 0.08 * gr - 250 * size_adj_pct - 0.8 * value * county_avg / 12 AS net_cf,
              0.94 * value - (P + cum_deprec) AS gain FROM z)
-SELECT RegionID, date, CAST(k AS INTEGER) AS period, CASE WHEN prev <= 0 THEN 0 ELSE pmt - int_pmt END AS prin_pmt,
+SELECT RegionID, date, CAST(k AS INTEGER) AS period, CASE WHEN k > 360 THEN 0 ELSE pmt - int_pmt END AS prin_pmt,
        int_pmt, bal AS mort_balance, cum_deprec, P + cum_deprec AS book_value, net_cf,
        0.94 * value - bal - 0.25 * (gain + CASE WHEN gain > 0 THEN 0.25 * cum_deprec ELSE 0 END) AS after_tax_proceeds,
        0.94 * value - bal - 0.25 * (gain + CASE WHEN gain > 0 THEN 0.25 * cum_deprec ELSE 0 END) + net_cf AS cfs_plus_sale

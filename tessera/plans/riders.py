@@ -42,8 +42,9 @@ def retention_table(riders: DataFrame, window_days: int = 30,
                        F.avg("avg_rating_by_driver").alias("by"),
                        F.max("last_trip_date").alias("last")).first()
     cutoff = F.date_sub(F.lit(stats["last"]), window_days) if stats["last"] else F.lit(None)
-    df = riders.fillna({"avg_rating_of_driver": stats["of"], "avg_rating_by_driver": stats["by"]}) \
-        if stats["of"] is not None and stats["by"] is not None else riders
+    means = {"avg_rating_of_driver": stats["of"], "avg_rating_by_driver": stats["by"]}
+    known = {name: mean for name, mean in means.items() if mean is not None}
+    df = riders.fillna(known) if known else riders
     df = df.where(F.col("phone").isNotNull())
     out = [
         "city", "phone", "signup_date", "last_trip_date", "avg_dist", "avg_rating_by_driver",
@@ -138,10 +139,9 @@ WITH l AS ({_long_sql(NUMERIC)}),
 s AS (SELECT column_name, MIN(value) AS lo, MAX(value) AS hi, COUNT(*) AS total,
              CASE WHEN MAX(value) > MIN(value) THEN 10 ELSE 1 END AS nb FROM l GROUP BY 1),
 b AS (SELECT s.*, UNNEST(range(nb)) AS idx FROM s),
-c AS (SELECT l.column_name,
-             CASE WHEN s.hi > s.lo THEN LEAST(CAST(FLOOR((l.value - s.lo) / ((s.hi - s.lo) / s.nb)) AS BIGINT), s.nb - 1)
-                  ELSE 0 END AS idx, COUNT(*) AS k
-      FROM l JOIN s USING (column_name) GROUP BY ALL)
+c AS (SELECT b.column_name, b.idx, COUNT(*) AS k FROM l JOIN b ON b.column_name = l.column_name
+      AND l.value >= b.lo + b.idx * (b.hi - b.lo) / b.nb
+      AND (b.idx = b.nb - 1 OR l.value < b.lo + (b.idx + 1) * (b.hi - b.lo) / b.nb) GROUP BY ALL)
 SELECT b.column_name, CAST(b.idx + 1 AS INTEGER) AS bin,
        b.lo + b.idx * (b.hi - b.lo) / b.nb AS lower,
        CASE WHEN b.idx = b.nb - 1 THEN b.hi ELSE b.lo + (b.idx + 1) * (b.hi - b.lo) / b.nb END AS upper,

@@ -55,8 +55,9 @@ def rental_region_clusters(spark: SparkSession, data_dir: str, k: int = 4,
     z = rows.select("RegionID", "State", *[
         ((F.col(c) - stats[f"m_{c}"]) / (stats[f"s_{c}"] or 1.0)).alias(c) for c in REGION_FEATURES])
     vec = VectorAssembler(inputCols=REGION_FEATURES, outputCol="features").transform(z).cache()
-    if vec.count() < k:
-        return spark.createDataFrame([], "RegionID bigint, State string, cluster int, silhouette_mean double")
+    k = min(k, vec.select("features").distinct().count())
+    if k < 2:
+        return vec.select("RegionID", "State", F.lit(0).alias("cluster"), F.lit(0.0).alias("silhouette_mean"))
     model, _ = best_kmeans(vec, k)
     labelled = model.transform(vec).withColumn("cluster", F.col("prediction").cast("int"))
     sil = silhouettes(labelled.select(F.col("RegionID").alias("id"), vector_to_array("features").alias("v"),

@@ -24,8 +24,8 @@ def parse_series_payload(df: DataFrame, payload: str = "payload", keys: list[str
     keys = keys or []
     parsed = df.select(*keys, F.from_json(F.col(payload), SERIES_PAYLOAD).alias("_p"))
     rows = parsed.select(*keys, F.explode("_p.dataset_data.data").alias("_r"))
-    cols = [F.to_date(F.get(F.col("_r"), pos["date"])).alias("date")]
-    cols += [F.col("_r").getItem(pos[name]).try_cast("double").alias(name)
+    cols = [F.get(F.col("_r"), F.lit(pos["date"])).try_cast("date").alias("date")]
+    cols += [F.get(F.col("_r"), F.lit(pos[name])).try_cast("double").alias(name)
              for name in ("open", "high", "low", "close", "volume")]
     return rows.select(*keys, *cols)
 

@@ -15,19 +15,21 @@ from pyspark.sql import types as T
 
 from tessera.session import shared_dir
 from tessera.sources.schemas import APP_USERS, LOGINS
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 from tessera.streaming.sinks import LatestPerKey
 
 LATENESS = "31 days"
 
 
-def login_source(spark: SparkSession, source_dir: str, file_glob: str = "logins.parquet",
+def login_source(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The login files of ``source_dir`` as a stream, with an event-time column."""
+    """The login files at ``source_dir``, one file or a folder of them, as a stream with an event-time column."""
     reader = spark.readStream.schema(LOGINS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).withColumn("_event_time", F.col("time_stamp").cast("timestamp"))
+    # a single file can't be a stream's base folder, but a pattern that only it matches can stand for it
+    path = source_dir.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumn("_event_time", F.col("time_stamp").cast("timestamp"))
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
@@ -41,7 +43,7 @@ COUNTS = T.StructType([T.StructField("interval_start", T.TimestampNTZType()),
 
 
 def run_login_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     minutes: int = 15, lateness: str = LATENESS, file_glob: str = "logins.parquet") -> DataFrame:
+                     minutes: int = 15, lateness: str = LATENESS, file_glob: str = "*.parquet") -> DataFrame:
     """Maintain per-interval login counts; returns the current output table."""
     src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
     agg = src.groupBy(F.window("_event_time", f"{minutes} minutes").alias("w")).agg(
@@ -54,7 +56,7 @@ def run_login_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 def run_closed_interval_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                                minutes: int = 15, lateness: str = LATENESS,
-                               file_glob: str = "logins.parquet") -> DataFrame:
+                               file_glob: str = "*.parquet") -> DataFrame:
     """Append each interval's final count once the watermark has closed it.
 
     The output table only ever gains rows, never rewrites them; intervals
@@ -74,7 +76,7 @@ def run_closed_interval_counts(spark: SparkSession, source_dir: str, out_dir: st
 def login_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute login counts maintained by a stream over the login table."""
     base = shared_dir(spark, "login-counts")
-    return run_login_counts(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
+    return run_login_counts(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint")
 
 
 DAILY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("day", T.DateType()),
@@ -84,7 +86,7 @@ DAILY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("day
 
 
 def run_daily_logins(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     lateness: str = LATENESS, file_glob: str = "logins.parquet") -> DataFrame:
+                     lateness: str = LATENESS, file_glob: str = "*.parquet") -> DataFrame:
     """Maintain one row per user and login day; returns the output table."""
     src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
     agg = src.groupBy("user_id", F.window("_event_time", "1 day").alias("w")).agg(
@@ -100,11 +102,11 @@ def run_daily_logins(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 def daily_logins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day: logins, first and last login time, from the stream."""
     base = shared_dir(spark, "daily-logins")
-    return run_daily_logins(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
+    return run_daily_logins(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint")
 
 
 def run_login_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     lateness: str = LATENESS, file_glob: str = "logins.parquet",
+                     lateness: str = LATENESS, file_glob: str = "*.parquet",
                      files_per_date: int = 4) -> DataFrame:
     """Write each distinct (user_id, time_stamp) once, partitioned by login date.
 
@@ -132,7 +134,7 @@ def run_login_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 def login_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicated login table written by a stream."""
     base = shared_dir(spark, "login-ingest")
-    return run_login_ingest(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
+    return run_login_ingest(spark, table_path(data_dir, "logins"), f"{base}/table", f"{base}/checkpoint")
 
 
 FLAGS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("adopted_on", T.DateType())])
@@ -174,7 +176,7 @@ def _adoption_update(gaps: int, span_days: int):
 
 def run_adoption_flags(spark: SparkSession, source_dir: str, users: DataFrame, out_dir: str,
                        checkpoint: str, gaps: int = 3, span_days: int = 7, lateness: str = LATENESS,
-                       file_glob: str = "logins.parquet") -> DataFrame:
+                       file_glob: str = "*.parquet") -> DataFrame:
     """Keep each account's adoption flag current from the login stream.
 
     Per user the state holds only login days that a late arrival could
@@ -199,7 +201,7 @@ def stream_adoption_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption flags of every account, maintained from the login stream."""
     base = shared_dir(spark, "adoption-flags")
     users = read_table(spark, data_dir, "app_users", APP_USERS)
-    return run_adoption_flags(spark, data_dir, users, f"{base}/out", f"{base}/checkpoint")
+    return run_adoption_flags(spark, table_path(data_dir, "logins"), users, f"{base}/out", f"{base}/checkpoint")
 
 
 LOGIN_COUNTS_STREAM_SQL = """

@@ -9,6 +9,7 @@ table without a transactional table format.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,9 @@ class LatestPerKey:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             log = spark.read.schema(full).parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], self.schema)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = log.groupBy(*self.keys).agg(

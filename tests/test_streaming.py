@@ -31,7 +31,7 @@ def test_counts_stream_equals_batch_and_restarts(spark, sf01):
 
 def test_daily_logins_stream(spark, sf01):
     work = tempfile.mkdtemp(prefix="run-")
-    got = S.run_daily_logins(spark, sf01, f"{work}/out", f"{work}/ck")
+    got = S.run_daily_logins(spark, f"{sf01}/logins.parquet", f"{work}/out", f"{work}/ck")
     lg = spark.read.schema(LOGINS).parquet(os.path.join(sf01, "logins.parquet"))
     want = lg.groupBy("user_id", F.to_date("time_stamp").alias("day")).agg(
         F.count(F.lit(1)).alias("logins"), F.min("time_stamp").alias("first_login"),
