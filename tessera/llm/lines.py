@@ -37,6 +37,11 @@ def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
             .select("doc_id", "site", F.xxhash64(line).alias("line")))
 
 
+def _if_few(lines: DataFrame) -> DataFrame:
+    """Send a stored table of lines to every task if it is short; Spark joins a longer one by a shuffle."""
+    return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
+
+
 def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """``line`` and ``home`` (its smallest document id) of the lines on at least ``least_sites`` sites."""
     slack = 3 * 1.04 / 2 ** (PRECISION / 2)
@@ -45,7 +50,7 @@ def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
         lines.groupBy("line").agg(sites.alias("sites"), F.min("doc_id").alias("home"))
         .where(F.col("sites") >= F.floor(F.lit(least_sites * (1 - slack)))))
     unsure = F.col("sites") <= F.ceil(F.lit(least_sites * (1 + slack)))
-    exact = (lines.join(rough.where(unsure).select("line"), "line", "left_semi")
+    exact = (lines.join(_if_few(rough.where(unsure).select("line")), "line", "left_semi")
              .select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("exact"))
              .where(F.col("exact") >= least_sites))
     return rough.where(~unsure).select("line", "home").unionByName(
@@ -69,9 +74,7 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def remove_repeated_lines(docs: DataFrame, least_sites: int = 10, least_words: int = 3) -> DataFrame:
     """``doc`` (the row as it came), ``text`` without widespread lines, and ``removed``, how many of them it had."""
     lines = document_lines(docs, least_words)
-    widespread = reliable_checkpoint(widespread_lines(lines, least_sites))
-    if widespread.count() <= BROADCAST_LINES:
-        widespread = F.broadcast(widespread)
+    widespread = _if_few(reliable_checkpoint(widespread_lines(lines, least_sites)))
     gone = (lines.join(widespread, "line").where(F.col("doc_id") != F.col("home"))
             .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")))
     return (docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("of"), "left")
