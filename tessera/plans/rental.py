@@ -299,7 +299,7 @@ def returns_model(panel: DataFrame, purchase_date: str = "2019-05-31", full_mont
     df = df.withColumn("cfs_plus_sale", F.col("after_tax_proceeds") + F.col("net_cf"))
     return df.select("RegionID", "date", "period", "prin_pmt", "int_pmt", "mort_balance", "cum_deprec",
                      "book_value", "net_cf", "after_tax_proceeds", "cfs_plus_sale", "State", "P",
-                     "RegionName", "value", "rent", "price_to_rent", "county_avg", "monthly_insurance")
+                     "value", "rent", "price_to_rent", "county_avg", "monthly_insurance")
 
 
 RETURN_COLUMNS = ["RegionID", "date", "period", "prin_pmt", "int_pmt", "mort_balance", "cum_deprec",
@@ -315,8 +315,10 @@ def rental_returns_model(spark: SparkSession, data_dir: str, purchase_date: str
 def rental_shortlist(spark: SparkSession, data_dir: str, max_value: float = 500_000.0, skip: int = 0,
                      take: int = 10) -> DataFrame:
     """Per state, the affordable regions with the highest cash flow in the first month."""
-    rows = returns_model(rental_panel_build(spark, data_dir)).where(
-        (F.col("period") == 1) & F.col("net_cf").isNotNull() & (F.col("value") <= max_value))
+    panel = rental_panel_build(spark, data_dir)
+    rows = returns_model(panel).where(
+        (F.col("period") == 1) & F.col("net_cf").isNotNull() & (F.col("value") <= max_value)).join(
+        panel.select("RegionID", "date", "RegionName"), ["RegionID", "date"])
     best = Window.partitionBy("State").orderBy(F.desc("net_cf"), "RegionID")
     return (rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank").between(skip + 1, skip + take))
             .select("State", "rank", "RegionID", "RegionName", "value", "rent", "net_cf"))

@@ -1,7 +1,7 @@
 import pytest
 
 from helpers import assert_same
-from tessera.plans import projects as P
+from tessera.plans import development_loans as P
 
 
 @pytest.mark.parametrize("name", ["PROJECT_THEMES", "PROJECT_THEME_TOP10", "PROJECT_COUNTRY_TOP10"])
