@@ -77,8 +77,9 @@ def language_of(dictionaries: dict[str, bytes], least_lead: float = 0.002):
     """
 
     def judge(text: str | None, known: dict) -> tuple[str, float, float, bool]:
-        data = plain(text or "")
-        if not data or not known:
+        text = text or ""
+        data = plain(text)
+        if not any(map(str.isalpha, text)) or not known:
             return UNKNOWN, 0.0, 0.0, True
         sizes = sorted((sum(len(c.compress(data[i:i + PIECE])) for i in range(0, len(data), PIECE)), lang)
                        for lang, c in known.items())
