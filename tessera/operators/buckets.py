@@ -1,10 +1,9 @@
-"""Deterministic range buckets for ordered work spread over many tasks.
+"""Rows in key order, spread over many tasks.
 
-A bounded sample of the sort keys (about 64 per bucket) is drawn once and
-sorted on the driver; its evenly spaced keys become literal bucket bounds.
-A row's bucket is then a pure function of its key, so any recomputation of
-the plan assigns every row to the same bucket, and bucket b holds only keys
-ordered before those of bucket b + 1.
+Spark deals the rows by ranges of their key.  The number of each row's range
+is stored with it in the checkpoint folder, so a task that is run again, after
+the loss of an executor, can't number the rows anew.  Equal keys share a range,
+and all keys of one range come before those of the next.
 """
 
 from __future__ import annotations
@@ -12,48 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PER_BUCKET = 64
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 1024
+from tessera.session import reliable_checkpoint
 
 
-def _order_key(values: tuple):
-    return tuple((v is not None, v) for v in values)
-
-
-def bucket_column(df: DataFrame, cols: list[str], buckets: int | None = None,
-                  seed: int = 17) -> tuple[Column, int]:
-    """Bucket number 0..B-1 of each row by the tuple of ``cols`` (ascending,
-    NULLs first), and B.
-
-    Without an explicit count, B grows with the rows (about
-    ``ROWS_PER_BUCKET`` each) up to the shuffle partition count.  B = 1
-    means the input is small enough (at most ``ROWS_PER_BUCKET`` rows) to
-    be ordered in one task.
-    """
-    spark = df.sparkSession
-    n = df.count()
-    if buckets is None:
-        cap = min(MAX_BUCKETS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        buckets = min(cap, -(-n // ROWS_PER_BUCKET))
-    if buckets <= 1 or n <= ROWS_PER_BUCKET:
-        return F.lit(0), 1
-    want = buckets * _PER_BUCKET
-    sample = df.select(*cols) if n <= want else df.select(*cols).sample(min(1.0, 2.0 * want / n), seed)
-    keys = sorted((tuple(r) for r in sample.collect()), key=_order_key)
-    if not keys:
-        return F.lit(0), 1
-    step = len(keys) / buckets
-    bounds = []
-    for b in range(1, buckets):
-        k = keys[min(len(keys) - 1, int(b * step))]
-        if not bounds or _order_key(k) > _order_key(bounds[-1]):
-            bounds.append(k)
-    key = F.struct(*[F.col(c) for c in cols])
-    expr = F.lit(0)
-    for bnd in bounds:
-        lit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for v, c in zip(bnd, cols)])
-        expr = expr + F.when(key >= lit, 1).otherwise(0)
-    if not bounds:
-        return F.lit(0), 1
-    return expr, len(bounds) + 1
+def in_key_ranges(df: DataFrame, order: list[str | Column]) -> DataFrame:
+    """Add ``_bkt``, the number of the row's key range."""
+    return reliable_checkpoint(df.repartitionByRange(*order).withColumn("_bkt", F.spark_partition_id()))

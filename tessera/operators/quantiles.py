@@ -1,12 +1,11 @@
 """Exact quantiles and running totals without one-task sorts.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  That is used only when the distinct (group, value)
-pairs are few (at most ``ROWS_PER_BUCKET``).  Otherwise values are counted
-per distinct value, cut into deterministic key buckets on (group, value),
-positioned with per-bucket offsets, and the order statistics are picked out
-by an equi-join on (group, bucket).  A group that holds most of the rows is
-therefore spread over many buckets.
+aggregation buffer.  Here values are counted per distinct value, dealt over
+the tasks by ranges of (group, value), positioned with the counts of the
+ranges before them, and the order statistics are picked out by an equi-join
+on (group, range).  A group that holds most of the rows is therefore spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.buckets import bucket_column
+from tessera.operators.buckets import in_key_ranges
 from tessera.operators.ranking import _ordered, bucket_offsets
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -31,16 +30,13 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     (the usual "linear" definition).  NULL values are ignored.
     """
     names = list(probs)
+    if groups and groups != ["_group"]:
+        # fields of a struct compare equal when both are NULL, so NULL groups meet in the joins
+        held = df.select(F.struct(*groups).alias("_group"), value)
+        return exact_quantiles(held, ["_group"], value, probs).select("_group.*", "n", *names)
     counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
               .agg(F.count(F.lit(1)).alias("_c")))
-    bkt, nb = bucket_column(counts, [*groups, value])
-    if nb == 1:
-        # few distinct values: the exact built-in with frequencies is bounded
-        q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(probs[n])) for n in names]),
-                         F.col("_c"))
-        agg = counts.groupBy(*groups).agg(F.sum("_c").alias("n"), q.alias("_q"))
-        return agg.select(*groups, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    counts = counts.withColumn("_bkt", bkt)
+    counts = in_key_ranges(counts, [*groups, value])
     w_local = Window.partitionBy("_bkt", *groups).orderBy(value).rowsBetween(*_BEFORE)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w_local), F.lit(0)))
     per = bucket_offsets(counts, "_c", groups)
@@ -65,14 +61,14 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
         rows = sorted((r["_bkt"], r["_offset"], r["_n"]) for r in per.collect())
         n = sum(r[2] for r in rows)
         wanted = []
-        for name, p in probs.items():
+        for name, p in probs.items() if n else ():
             pos = p * (n - 1)
             for k in {math.floor(pos), math.ceil(pos)}:
                 b = next(b for b, off, cnt in rows if off <= k <= off + cnt - 1)
                 wanted.append((name, pos - math.floor(pos), int(k), int(b), int(n)))
         located = df.sparkSession.createDataFrame(
             wanted, "_name string, _frac double, _k long, _bkt int, n long")
-    picked = (placed.join(F.broadcast(located), [*groups, "_bkt"])
+    picked = (placed.join(located if groups else F.broadcast(located), [*groups, "_bkt"])
               .where((F.col("_k") >= F.col("_start")) & (F.col("_k") <= F.col("_end")))
               .groupBy(*groups, "_name")
               .agg(F.min(F.col(value)).cast("double").alias("_vlo"),
@@ -87,7 +83,6 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
 def running_total(df: DataFrame, order: str, amount: str, out: str) -> DataFrame:
     """Inclusive running sum of ``amount`` over rows sorted by ``order``.
 
-    ``order`` must be unique per row (aggregate first).  Large inputs run in
-    parallel over deterministic key buckets with broadcast offsets.
+    ``order`` must be unique per row (aggregate first).
     """
     return _ordered(df, order, amount, out, inclusive=True)

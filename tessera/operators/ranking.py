@@ -1,19 +1,18 @@
 """Global ranks computed without funnelling a large table into one task.
 
 A window with no ``partitionBy`` sorts its whole input in a single task.
-These helpers rank only distinct keys, and when there are more than
-``ROWS_PER_BUCKET`` of them they cut the key range into deterministic
-buckets (see :mod:`tessera.operators.buckets`), rank inside each bucket in
-parallel and add the counts of all earlier buckets as a broadcast offset.
-Equal keys always fall in the same bucket, so ties stay inside a bucket.
+These helpers deal the rows over the tasks by ranges of their key (see
+:mod:`tessera.operators.buckets`), rank inside each range and add the counts
+of all earlier ranges.  Equal keys always fall in the same range, so ties stay
+together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.buckets import bucket_column
+from tessera.operators.buckets import in_key_ranges
 
 
 def bucket_offsets(bucketed: DataFrame, count_col: str, keys: list[str] | None = None) -> DataFrame:
@@ -29,20 +28,15 @@ def bucket_offsets(bucketed: DataFrame, count_col: str, keys: list[str] | None =
     return per.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long"))
 
 
-def _ordered(df: DataFrame, order: str, count_col: str, local_col: str, inclusive: bool) -> DataFrame:
-    """Running sum of ``count_col`` in ``order``, bucketed when the input is large.
+def _ordered(df: DataFrame, order: str | list[Column], count_col: str, local_col: str, inclusive: bool) -> DataFrame:
+    """Add the running sum of ``count_col`` in ``order``.
 
     ``local_col`` is the sum over rows before (or up to, when ``inclusive``)
     the row in the global order.
     """
-    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-    bkt, nb = bucket_column(df, [order])
-    if nb == 1:
-        # at most ROWS_PER_BUCKET keys: one ordered window is bounded
-        w = Window.orderBy(order).rowsBetween(*frame)
-        return df.withColumn(local_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)))
-    bucketed = df.withColumn("_bkt", bkt)
-    w = Window.partitionBy("_bkt").orderBy(order).rowsBetween(*frame)
+    keys = [order] if isinstance(order, str) else order
+    bucketed = in_key_ranges(df, keys)
+    w = Window.partitionBy("_bkt").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     bucketed = bucketed.withColumn("_local", F.coalesce(F.sum(count_col).over(w), F.lit(0)))
     offsets = bucket_offsets(bucketed, count_col).select("_bkt", "_offset")
     return (bucketed.join(F.broadcast(offsets), "_bkt")
@@ -50,6 +44,12 @@ def _ordered(df: DataFrame, order: str, count_col: str, local_col: str, inclusiv
             .drop("_bkt", "_offset", "_local"))
 
 
+def positions(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Add each row's place, from 1, in an order that leaves no ties."""
+    return (_ordered(df.withColumn("_one", F.lit(1)), order, "_one", out, inclusive=True)
+            .withColumn(out, F.col(out).cast("long")).drop("_one"))
+
+
 def dense_codes(df: DataFrame, col: str, out: str, null_code: int = -1) -> DataFrame:
     """0-based position of ``col`` among its sorted distinct non-NULL values.
 

@@ -92,7 +92,8 @@ def ols(df: DataFrame, y: str, xs: list[str], extra: list[list[str]] | None = No
     for m in models:
         idx = [0] + [1 + xs.index(x) for x in m]
         sub = xtx[np.ix_(idx, idx)]
-        inv = np.linalg.inv(sub)
+        # the pseudo-inverse also fits predictors that don't vary or depend on each other
+        inv = np.linalg.pinv(sub, rcond=1e-13, hermitian=True)
         coefs.append(inv @ xty[idx])
         invs.append(inv)
     ybar = xty[0] / n if n else float("nan")
@@ -102,8 +103,8 @@ def ols(df: DataFrame, y: str, xs: list[str], extra: list[list[str]] | None = No
         aggs.append(F.sum((F.col(y) - fit) ** 2).alias(f"rss{i}"))
         aggs.append(F.sum((fit - F.lit(ybar)) ** 2).alias(f"ess{i}"))
     sums = rows.agg(*aggs).first()
-    return [OlsFit(["intercept", *m], coefs[i], invs[i], n, float(sums[f"rss{i}"]),
-                   float(sums["tss"]), float(sums[f"ess{i}"])) for i, m in enumerate(models)]
+    return [OlsFit(["intercept", *m], coefs[i], invs[i], n, float(sums[f"rss{i}"] or 0.0),
+                   float(sums["tss"] or 0.0), float(sums[f"ess{i}"] or 0.0)) for i, m in enumerate(models)]
 
 
 def coefficient_table(fit: OlsFit, level: float = 0.95) -> list[tuple]:
@@ -120,6 +121,19 @@ def coefficient_table(fit: OlsFit, level: float = 0.95) -> list[tuple]:
             for term, b, s, tt, pp in zip(fit.terms, fit.coef, se, t, p)]
 
 
+def fit_statistics(fit: OlsFit) -> tuple:
+    """n, k, rss, ess, mse, msr, F, R2, adjusted R2 and AIC; None where one would divide by 0 or take its logarithm."""
+    def ratio(a: float | None, b: float | None) -> float | None:
+        return None if a is None or not b else a / b
+
+    mse, msr = ratio(fit.rss, fit.dof), ratio(fit.ess, fit.k)
+    r2 = ratio(fit.ess, fit.ess + fit.rss)
+    unexplained = None if r2 is None else ratio((1 - r2) * (fit.n - 1), fit.dof)
+    aic = fit.n * np.log(2 * np.pi * fit.rss / fit.n) + fit.n + 2 * (fit.k + 1) if fit.n and fit.rss > 0 else None
+    return (fit.n, fit.k, fit.rss, fit.ess, mse, msr, ratio(msr, mse), r2,
+            None if unexplained is None else 1 - unexplained, None if aic is None else float(aic))
+
+
 def nested_f(reduced: OlsFit, full: OlsFit) -> tuple[float, float]:
     """F statistic and upper-tail p of the extra predictors of ``full``."""
     d1 = full.k - reduced.k

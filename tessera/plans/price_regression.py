@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.distributions import normal_quantile
 from tessera.operators.quantiles import exact_quantiles
-from tessera.operators.regression import coefficient_table, complete_rows, nested_f, ols
+from tessera.operators.regression import coefficient_table, complete_rows, fit_statistics, nested_f, ols
 from tessera.sources.tables import read_table, spread
 
 Y = "l_extendedprice"
@@ -55,6 +55,19 @@ def nested_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n bigint, rss_reduced double, rss_full double, f_stat double, p_value double")
 
 
+def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit statistics and AIC of the price on quantity alone, on all predictors, and without the extreme prices."""
+    rows = _rows(spark, data_dir)
+    full, reduced = ols(rows, Y, XS, extra=[["l_quantity"]])
+    highest = rows.agg(F.max(Y)).first()[0]
+    trimmed = ols(rows.where((F.col(Y) > 0) & (F.col(Y) < F.lit(highest))), Y, XS)[0]
+    fits = {"reduced": reduced, "full": full, "trimmed": trimmed}
+    return spark.createDataFrame(
+        [(name, *fit_statistics(fit)) for name, fit in fits.items()],
+        "model string, n bigint, k int, rss double, ess double, mse double, msr double, f_stat double, r2 double, "
+        "adj_r2 double, aic double")
+
+
 def regression_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leverage, internally studentized residual and Cook's distance per row."""
     scored, fit = _residual_frame(spark, data_dir)

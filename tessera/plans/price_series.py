@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import exact_quantiles
+from tessera.operators.windows import fill_both, pct_change, rolling_sum
+from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
 
 
@@ -42,6 +44,47 @@ def price_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_summary(daily_bars(read_table(spark, data_dir, "events")))
 
 
+def moving_averages(bars: DataFrame, key: str = "event_type", spans: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Closing prices of every key on every day between the first and the last of all, gaps filled.
+
+    ``filled`` carries the close before a gap forward, and the first close
+    back.  An average is NULL until its span is complete.
+    """
+    bars = reliable_checkpoint(bars.where("close IS NOT NULL").select(key, "day", "close"))
+    first, last = bars.agg(F.min("day"), F.max("day")).first()
+    days = bars.select(key).distinct().withColumn("day", F.explode(F.sequence(
+        F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 DAY"))))
+    daily = days.join(bars, [key, "day"], "left").withColumn("filled", F.col("close"))
+    daily = fill_both(daily, [key], ["day"], ["filled"])
+    daily = pct_change(daily, [key], ["day"], "filled", "change")
+    for n in spans:
+        daily = rolling_sum(daily, [key], ["day"], "filled", n, f"avg_{n}").withColumn(f"avg_{n}", F.col(f"avg_{n}") / n)
+    return daily.select(key, "day", "close", "filled", "change", *[f"avg_{n}" for n in spans])
+
+
+def price_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes of every event type without gaps, with weekly and monthly moving averages."""
+    return moving_averages(daily_bars(read_table(spark, data_dir, "events")))
+
+
+PRICE_MOVING_AVERAGE_SQL = """
+WITH b AS (SELECT event_type, CAST(ts AS DATE) AS day, arg_max(value, (ts, event_id)) AS close
+           FROM events WHERE ts IS NOT NULL AND value IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT event_type, CAST(day AS DATE) AS day FROM (SELECT DISTINCT event_type FROM b),
+      (SELECT UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS day FROM b)),
+f AS (SELECT event_type, day, close, COALESCE(
+          LAST_VALUE(close IGNORE NULLS) OVER (PARTITION BY event_type ORDER BY day
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+          FIRST_VALUE(close IGNORE NULLS) OVER (PARTITION BY event_type ORDER BY day
+              ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS filled
+      FROM d LEFT JOIN b USING (event_type, day))
+SELECT event_type, day, close, filled, filled / NULLIF(LAG(filled) OVER w, 0) - 1 AS change,
+       CASE WHEN ROW_NUMBER() OVER w >= 7 THEN AVG(filled) OVER (w ROWS 6 PRECEDING) END AS avg_7,
+       CASE WHEN ROW_NUMBER() OVER w >= 30 THEN AVG(filled) OVER (w ROWS 29 PRECEDING) END AS avg_30
+FROM f WINDOW w AS (PARTITION BY event_type ORDER BY day)
+"""
+
+
 PRICE_SERIES_SUMMARY_SQL = """
 WITH e AS (SELECT * FROM events WHERE ts IS NOT NULL AND value IS NOT NULL AND event_type IS NOT NULL),
 r AS (SELECT *, CAST(ts AS DATE) AS day,

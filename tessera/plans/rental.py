@@ -139,9 +139,9 @@ FROM region_months GROUP BY RegionID
 """
 
 
-def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
-                insurance: DataFrame, first_month: str = "2011-10") -> DataFrame:
-    """Monthly panel row per region: value, rent, rate, tax and insurance.
+def taxed_months(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
+                 first_month: str = "2011-10") -> DataFrame:
+    """Monthly row per region: value, rent, mortgage rate and county tax.
 
     The long cells are hash-partitioned by region once; every later step
     (month aggregation, fills, counts, lags) works inside that partitioning.
@@ -172,10 +172,14 @@ def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
         .select(F.col("Date").alias("date"), F.col("rate").alias("mort_rate"))
     # one row per county: repeated sheet rows must not repeat panel rows
     tax = clean_county_taxes(taxes).groupBy("State", "CountyName").agg(F.avg("tax_rate").alias("county_avg"))
+    return panel.join(F.broadcast(day_rates), "date").join(F.broadcast(tax), ["State", "CountyName"])
+
+
+def build_panel(region_months: DataFrame, rates: DataFrame, taxes: DataFrame,
+                insurance: DataFrame, first_month: str = "2011-10") -> DataFrame:
+    """Monthly panel row per region: value, rent, rate, tax and insurance."""
     ins = insurance.select("State", "monthly_insurance")
-    panel = (panel.join(F.broadcast(day_rates), "date")
-             .join(F.broadcast(tax), ["State", "CountyName"])
-             .join(F.broadcast(ins), "State"))
+    panel = taxed_months(region_months, rates, taxes, first_month).join(F.broadcast(ins), "State")
     state_means = panel.groupBy("State", "date").agg(F.avg("value").alias("_state_mean"))
     panel = panel.join(F.broadcast(state_means), ["State", "date"])
     region_dates = Window.partitionBy("RegionID").orderBy("date")
@@ -203,6 +207,23 @@ def rental_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(*read_panel_inputs(spark, data_dir))
 
 
+def insurance_gaps(months: DataFrame, insurance: DataFrame) -> DataFrame:
+    """Regions in states without a premium: the panel loses those whose state isn't listed at all."""
+    listed = insurance.select("State", "monthly_insurance", F.lit(True).alias("listed"))
+    missing = months.join(F.broadcast(listed), "State", "left").where("monthly_insurance IS NULL")
+    regions = missing.groupBy("RegionID").agg(
+        F.max("State").alias("State"), F.max("RegionName").alias("RegionName"), F.count("*").alias("months"),
+        F.max("listed").isNull().alias("dropped"))
+    return regions.select("State", F.when(F.col("dropped"), "no_row").otherwise("no_premium").alias("reason"),
+                          "RegionID", "RegionName", "months", "dropped")
+
+
+def state_insurance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States of the panel without an insurance premium, and the regions they drop."""
+    region_months, rates, taxes, insurance = read_panel_inputs(spark, data_dir)
+    return insurance_gaps(taxed_months(region_months, rates, taxes), insurance)
+
+
 def write_panel(df: DataFrame, out_dir: str) -> None:
     """Write a panel stage as CSV files with a header."""
     df.write.mode("overwrite").option("header", True).csv(out_dir)
@@ -223,8 +244,8 @@ UNPIVOT (v FOR col IN ({cols}))
 """
 
 
-RENTAL_PANEL_BUILD_SQL = f"""
-WITH l AS ({_long_sql()}),
+TAXED_MONTHS_SQL = f"""
+l AS ({_long_sql()}),
 p AS (SELECT RegionID, month, MAX(RegionName) AS RegionName, MAX(State) AS State, MAX(CountyName) AS CountyName,
              MAX(CASE WHEN metric = '{VALUE}' THEN v END) AS value, MAX(CASE WHEN metric = '{RENT}' THEN v END) AS rent
       FROM l GROUP BY 1, 2),
@@ -244,8 +265,20 @@ r AS (SELECT "Date" AS date, AVG(MortgageRateConventionalFixed) / 100 AS mort_ra
       GROUP BY 1 HAVING COUNT(MortgageRateConventionalFixed) > 0),
 t AS (SELECT State, replace(replace(trim(split_part(CountyName, ',', 1)), 'St.', 'Saint'), 'city', 'City') AS CountyName,
              AVG(county_avg / 1000) AS county_avg FROM county_taxes WHERE CountyName IS NOT NULL GROUP BY 1, 2),
-j AS (SELECT k.*, r.mort_rate, t.county_avg, i.monthly_insurance FROM k JOIN r USING (date)
-      JOIN t ON t.State = k.State AND t.CountyName = k.CountyName JOIN state_insurance i ON i.State = k.State),
+x AS (SELECT k.*, r.mort_rate, t.county_avg FROM k JOIN r USING (date)
+      JOIN t ON t.State = k.State AND t.CountyName = k.CountyName)
+"""
+
+STATE_INSURANCE_GAPS_SQL = f"""
+WITH {TAXED_MONTHS_SQL}
+SELECT x.State, CASE WHEN i.State IS NULL THEN 'no_row' ELSE 'no_premium' END AS reason, RegionID, RegionName,
+       COUNT(*) AS months, i.State IS NULL AS dropped
+FROM x LEFT JOIN state_insurance i ON i.State = x.State WHERE i.monthly_insurance IS NULL GROUP BY ALL
+"""
+
+RENTAL_PANEL_BUILD_SQL = f"""
+WITH {TAXED_MONTHS_SQL},
+j AS (SELECT x.*, i.monthly_insurance FROM x JOIN state_insurance i ON i.State = x.State),
 a AS (SELECT *, value / AVG(value) OVER (PARTITION BY State, date) AS size_adj_pct,
              value / LAST_VALUE(value) OVER (PARTITION BY RegionID ORDER BY date
                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS time_adj_pct,

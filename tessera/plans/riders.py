@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from tessera.functions.distributions import (normal_cdf, normal_quantile,
                                              normal_upper_tail_sql, t_two_sided_p)
 from tessera.operators.profile import describe, histogram, pairwise_correlations, to_long
 from tessera.operators.quantiles import exact_quantiles, running_total
+from tessera.operators.resampling import hypergeometric, resampled_sums
 from tessera.sources.schemas import RIDERS
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 NUMERIC = ["avg_dist", "avg_rating_by_driver", "avg_rating_of_driver", "surge_pct",
            "avg_surge", "trips_in_first_30_days", "weekday_pct"]
@@ -290,45 +290,45 @@ FROM z
 """
 
 
-def poisson_bootstrap_means(df: DataFrame, col: str, reps: int, seed: int) -> DataFrame:
-    """Replicate means of ``col`` under the Poisson bootstrap.
-
-    Every row receives an independent Poisson(1) weight per replicate, the
-    standard one-pass bootstrap for partitioned data: each task keeps only
-    ``reps`` running sums, and one small aggregation combines them.  Seeds
-    derive from ``seed`` and the partition index, so a rerun on the same
-    input repeats the result.
-    """
-    def partial(batches):
-        import pandas as pd
-        ctx = TaskContext.get()
-        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0])
-        sums, weights = np.zeros(reps), np.zeros(reps)
-        for pdf in batches:
-            x = pdf[col].to_numpy(dtype=float)
-            for start in range(0, len(x), 512):
-                chunk = x[start:start + 512]
-                w = rng.poisson(1.0, size=(len(chunk), reps))
-                sums += chunk @ w
-                weights += w.sum(axis=0)
-        yield pd.DataFrame({"rep": np.arange(reps, dtype=np.int32), "s": sums, "w": weights})
-
-    values = spread(df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull()))
-    sums = values.mapInPandas(partial, "rep int, s double, w double")
-    return sums.groupBy("rep").agg((F.sum("s") / F.sum("w")).alias("mean"))
-
-
 def distance_bootstrap_ci(spark: SparkSession, data_dir: str, reps: int = 10_000,
                           seed: int = 7) -> DataFrame:
     """95% percentile bootstrap interval for the mean trip distance."""
     riders = read_riders(spark, data_dir)
     s = riders.agg(F.count("avg_dist").alias("n"), F.avg("avg_dist").alias("mean"),
                    F.stddev_samp("avg_dist").alias("sd"))
-    reps_df = poisson_bootstrap_means(riders, "avg_dist", reps, seed)
-    q = exact_quantiles(reps_df, [], "mean", {"low": 0.025, "high": 0.975}).first()
     stats = s.first()
-    return spark.createDataFrame([(stats["n"], stats["mean"], stats["sd"], q["low"], q["high"])],
-                                 "n bigint, mean double, sd double, low double, high double")
+    schema = "n bigint, mean double, sd double, low double, high double"
+    if not stats["n"]:
+        return spark.createDataFrame([(0, None, None, None, None)], schema)
+    means = resampled_sums(riders, "avg_dist", stats["n"], reps, seed, replace=True).select(
+        (F.col("total") / stats["n"]).alias("mean"))
+    q = exact_quantiles(means, [], "mean", {"low": 0.025, "high": 0.975}).first()
+    return spark.createDataFrame([(*stats, q["low"], q["high"])], schema)
+
+
+def distance_permutation_test(spark: SparkSession, data_dir: str, reps: int = 10_000,
+                              seed: int = 7) -> DataFrame:
+    """Permutation test of the difference in mean trip distance between premium riders and others.
+
+    A replicate's shuffled labels are settled by which rows get label a, so
+    each one draws as many rows as group a has, without replacement.
+    """
+    riders = read_riders(spark, data_dir).where("black_user IS NOT NULL AND avg_dist IS NOT NULL")
+    a = F.col("black_user")
+    s = riders.agg(F.count_if(a).alias("n_a"), F.count_if(~a).alias("n_b"),
+                   F.avg(F.when(a, F.col("avg_dist"))).alias("mean_a"),
+                   F.avg(F.when(~a, F.col("avg_dist"))).alias("mean_b"), F.sum("avg_dist").alias("total")).first()
+    diff = p_value = None
+    if s.n_a and s.n_b:
+        diff = abs(s.mean_a - s.mean_b)
+        mean_a, mean_b = F.col("total") / s.n_a, (F.lit(s.total) - F.col("total")) / s.n_b
+        # sums of the same values in another order differ in their last digits
+        larger = F.abs(mean_a - mean_b) > diff + 1e-9 * (abs(s.mean_a) + abs(s.mean_b))
+        p_value = resampled_sums(riders, "avg_dist", s.n_a, reps, seed, replace=False).agg(
+            F.count_if(larger) / reps).first()[0]
+    return spark.createDataFrame(
+        [(s.n_a, s.n_b, s.mean_a, s.mean_b, diff, reps, p_value)],
+        "n_a bigint, n_b bigint, mean_a double, mean_b double, observed_diff double, reps int, p_value double")
 
 
 def retention_permutation_test(spark: SparkSession, data_dir: str, reps: int = 10_000,
@@ -354,7 +354,7 @@ def retention_permutation_test(spark: SparkSession, data_dir: str, reps: int = 1
         return np.abs(active_a / na - (k - active_a) / nb)
 
     observed = float(gap(np.array([ka], dtype=float))[0])
-    draws = np.random.default_rng(seed).hypergeometric(k, n - k, na, size=reps).astype(float)
+    draws = hypergeometric(np.random.default_rng(seed), k, n - k, np.full(reps, na)).astype(float)
     p = float(np.mean(gap(draws) > observed))
     return spark.createDataFrame([(n, observed, reps, p)],
                                  "n bigint, observed_diff double, reps int, p_value double")

@@ -23,6 +23,23 @@ def read_csv_folder(spark: SparkSession, path_glob: str, schema: T.StructType, t
     return df.withColumn(tag, stem)
 
 
+def read_own_header(spark: SparkSession, path: str) -> DataFrame:
+    """CSV as text columns named by the file's own header.
+
+    Text stays as written, with its line breaks, quotes and outer blanks; an
+    empty field is NULL, a quoted empty one an empty text.
+    """
+    return spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0", emptyValue="",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def file_sets(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every file set, a sub-folder of part files, in ``folder``; no file is read."""
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*")
+    paths = files.select(F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("set")).distinct().collect()
+    return {row.set.rsplit("/", 1)[1]: row.set for row in sorted(paths)}
+
+
 def read_tagged_parts(spark: SparkSession, path_glob: str, schema: T.StructType, key: str,
                       tag: str = "part") -> DataFrame:
     """Per-sheet exports stacked: rows without ``key`` (titles, blanks, notes) skipped."""

@@ -90,10 +90,8 @@ def test_csv_folder_and_tagged_parts(spark, tmp_path):
     assert back.count() == 3
 
 
-def test_many_buckets_match_python(spark, monkeypatch):
+def test_ordered_work_matches_python(spark):
     import numpy as np
-    from tessera.operators import buckets
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 7)
     rng = np.random.default_rng(5)
     # one hot group with a third of the rows and a heavily tied value
     g = ["hot"] * 120 + list(rng.choice(["a", "b", "c"], 240))
@@ -104,6 +102,9 @@ def test_many_buckets_match_python(spark, monkeypatch):
         x = np.array([b for a, b in zip(g, v) if a == key])
         assert got.loc[key, "n"] == len(x)
         assert np.allclose([got.loc[key, c] for c in ("q1", "m", "q9")], np.quantile(x, [0.25, 0.5, 0.9]))
+    odd = spark.createDataFrame([(None, 1.0), (None, 4.0), ("a", 2.0), ("b", None)], "g string, v double")
+    assert sorted(exact_quantiles(odd, ["g"], "v", {"m": 0.5}).collect(), key=str) == [("a", 1, 2.0), (None, 2, 2.5)]
+    assert exact_quantiles(odd.where("v > 9"), [], "v", {"m": 0.5}).first().m is None
     codes = dense_codes(spark.createDataFrame([(f"t{i % 37:03d}",) for i in range(300)], "s string"), "s", "c")
     assert sorted({(r.s, r.c) for r in codes.collect()}) == [(f"t{i:03d}", i) for i in range(37)]
     ranks = average_rank_pct(df, "v", "p").toPandas()
@@ -116,10 +117,8 @@ def test_many_buckets_match_python(spark, monkeypatch):
     assert sorted((r.k, r.cum) for r in rt.collect()) == [(i, int(want[i])) for i in range(100)]
 
 
-def test_slice_text_rules_standardize(spark, monkeypatch):
+def test_slice_text_rules_standardize(spark):
     import numpy as np
-    from tessera.operators import buckets
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 9)
     df = spark.range(60).repartition(4)
     got = sorted(r.id for r in FR.slice_sorted(df, "id", head=5, tail=7).collect())
     assert got == list(range(5, 53))

@@ -4,6 +4,7 @@ import numpy as np
 from statistics import NormalDist
 
 from helpers import duck
+from tessera.operators.regression import fit_statistics, ols
 from tessera.plans import price_regression as PR
 
 
@@ -75,3 +76,25 @@ def test_ols_odd_rows(spark, odd_dir):
     for i, term in enumerate(["intercept", "l_quantity", "l_discount", "l_tax"]):
         assert math.isclose(got.loc[term, "coef"], beta[i], rel_tol=1e-7, abs_tol=1e-6)
     assert math.isclose(PR.regression_influence(spark, odd_dir).toPandas().leverage.sum(), 4.0, rel_tol=1e-6)
+
+
+def test_model_comparison_matches_brute_force(spark, sf01):
+    X, y, _, _ = _numpy_fit(sf01)
+    inner = (y > 0) & (y < y.max())
+    got = {r.model: r for r in PR.price_model_comparison(spark, sf01).collect()}
+    for name, a, b in (("reduced", X[:, :2], y), ("full", X, y), ("trimmed", X[inner], y[inner])):
+        beta, *_ = np.linalg.lstsq(a, b, rcond=None)
+        n, k = len(b), a.shape[1] - 1
+        rss, ess = ((b - a @ beta) ** 2).sum(), ((a @ beta - b.mean()) ** 2).sum()
+        row = got[name]
+        assert (row.n, row.k) == (n, k)
+        want = {"rss": rss, "ess": ess, "mse": rss / (n - k - 1), "f_stat": ess / k / (rss / (n - k - 1)),
+                "aic": n * math.log(2 * math.pi * rss / n) + n + 2 * (k + 1)}
+        assert all(math.isclose(row[c], v, rel_tol=1e-6) for c, v in want.items())
+
+
+def test_statistics_without_variation(spark):
+    rows = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (1.0, 2.0)], "x double, y double")
+    n, k, rss, ess, mse, msr, f, r2, adjusted, aic = fit_statistics(ols(rows, "y", ["x"])[0])
+    assert (n, k) == (3, 1) and rss < 1e-20 and ess < 1e-20
+    assert fit_statistics(ols(rows.limit(0), "y", ["x"])[0])[5:] == (0.0, None, None, None, None)

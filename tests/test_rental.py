@@ -73,3 +73,8 @@ def test_rental_models_odd_rows(spark, odd_dir, name):
 def test_panel_key_is_unique_on_odd_rows(spark, odd_dir):
     panel = RP.rental_panel_build(spark, odd_dir)
     assert panel.count() == panel.select("RegionID", "date").distinct().count()
+
+
+def test_insurance_gaps(spark, sf01, odd_dir):
+    for d in (sf01, odd_dir):
+        assert_same(RP.state_insurance_gaps(spark, d), d, RP.STATE_INSURANCE_GAPS_SQL)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
+from tessera.operators.resampling import hypergeometric, resampled_sums
 from tessera.plans import riders as R
 
 
@@ -103,3 +104,36 @@ def test_jarque_bera_branch(spark):
     assert math.isclose(got["big_normal"].statistic, jb, rel_tol=1e-9)
     assert math.isclose(got["big_normal"].p_value, math.exp(-jb / 2), rel_tol=1e-9)
     assert not got["big_skewed"].normal
+
+
+def test_distance_permutation_against_shuffles(spark, sf01):
+    got = R.distance_permutation_test(spark, sf01).first()
+    v = duck(sf01, "SELECT avg_dist AS x, black_user AS a FROM riders")
+    x, a = v.x.to_numpy(float), v.a.to_numpy(bool)
+    assert (got.n_a, got.n_b) == (a.sum(), (~a).sum())
+    assert math.isclose(got.observed_diff, abs(x[a].mean() - x[~a].mean()), rel_tol=1e-9)
+    rng = np.random.default_rng(4)
+    shuffled = np.array([rng.permutation(x)[:a.sum()].sum() for _ in range(10_000)])
+    gaps = abs(shuffled / a.sum() - (x.sum() - shuffled) / (~a).sum())
+    assert abs(got.p_value - (gaps > got.observed_diff).mean()) < 0.03
+
+
+def test_resampling_ignores_partitions(spark):
+    rows = spark.createDataFrame([(float(i % 90),) for i in range(400)], "x double")
+    for replace in (True, False):
+        one, other = [{r.rep: r.total for r in resampled_sums(rows.repartition(n), "x", 100, 50, 3, replace).collect()}
+                      for n in (1, 7)]
+        assert one == other and len(one) == 50 and len(set(one.values())) > 10
+    # drawing all rows without replacement leaves no choice
+    assert {r.total for r in resampled_sums(rows, "x", 400, 5, 3, False).collect()} == {sum(i % 90 for i in range(400))}
+
+
+def test_hypergeometric_of_billions():
+    rng = np.random.default_rng(1)
+    for good, bad, sample in ((3 * 10 ** 9, 10 ** 9, 10 ** 6), (2 * 10 ** 9, 5_000, 10 ** 9), (40, 10 ** 10, 9 * 10 ** 9)):
+        got = hypergeometric(rng, good, bad, np.full(20_000, sample))
+        total = good + bad
+        mean = sample * good / total
+        deviation = math.sqrt(mean * bad / total * (total - sample) / (total - 1))
+        assert got.min() >= 0 and got.max() <= min(good, sample)
+        assert abs(got.mean() - mean) < deviation / 20 and abs(got.std() / deviation - 1) < 0.05
