@@ -9,9 +9,14 @@ timestamps for watermarking (sessions run in UTC).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.session import shared_dir
 from tessera.sources.schemas import APP_USERS, LOGINS
@@ -32,101 +37,91 @@ def login_source(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumn("_event_time", F.col("time_stamp").cast("timestamp"))
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
-    q = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-COUNTS = T.StructType([T.StructField("interval_start", T.TimestampNTZType()),
-                       T.StructField("login_ct", T.LongType())])
+def _append(stream: DataFrame, out_dir: str, checkpoint: str, *parts: str) -> None:
+    """Add the stream's new rows to the Parquet table at ``out_dir``."""
+    (stream.writeStream.outputMode("append").format("parquet").partitionBy(*parts).option("path", out_dir)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
-def run_login_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     minutes: int = 15, lateness: str = LATENESS, file_glob: str = "*.parquet") -> DataFrame:
-    """Maintain per-interval login counts; returns the current output table."""
-    src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
-    agg = src.groupBy(F.window("_event_time", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("login_ct"))
-    out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("interval_start"), "login_ct")
-    sink = LatestPerKey(out_dir, ["interval_start"], COUNTS)
-    _run(out, sink, checkpoint)
-    return sink.read(spark)
+def run_windows(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, window: str, keys: list[str],
+                values: dict[str, Column], lateness: str = LATENESS, file_glob: str = "*.parquet",
+                complete: bool = False) -> None:
+    """Append the ``values`` of each closed ``window`` and key to the table at ``out_dir``.
 
-
-def run_closed_interval_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                               minutes: int = 15, lateness: str = LATENESS,
-                               file_glob: str = "*.parquet") -> DataFrame:
-    """Append each interval's final count once the watermark has closed it.
-
-    The output table only ever gains rows, never rewrites them; intervals
-    within ``lateness`` of the newest login stay open until later data moves
-    the watermark past them.
+    A window closes once a login later than its end by ``lateness`` has been
+    read.  ``complete`` says that the logins end here: an end mark, an event
+    without a login, is then added to the stream and closes all windows up to
+    the newest login.  Windows are at most a day long.
     """
-    src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
-    agg = src.groupBy(F.window("_event_time", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("login_ct"))
-    out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("interval_start"), "login_ct")
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(COUNTS).parquet(out_dir)
+    marks = f"{checkpoint}-end-marks"
+    spark.createDataFrame([], "_event_time timestamp").write.mode("ignore").parquet(marks)
+    logins = login_source(spark, source_dir, file_glob)
+    ends = spark.readStream.schema("_event_time timestamp").parquet(marks)
+    events = logins.unionByName(ends, allowMissingColumns=True).withWatermark("_event_time", lateness)
+    closed = (events.groupBy(*keys, F.window("_event_time", window).alias("w"))
+              .agg(F.count("time_stamp").alias("_logins"), *[v.alias(n) for n, v in values.items()])
+              .where("_logins > 0")
+              .select(*keys, F.col("w.start").cast("timestamp_ntz").alias("start"), *values))
+    _append(closed, out_dir, checkpoint)
+    if complete:
+        newest = spark.read.schema(LOGINS).option("pathGlobFilter", file_glob).parquet(source_dir).agg(
+            F.max("time_stamp").cast("timestamp").alias("newest"))
+        (newest.where("newest IS NOT NULL")
+         .select(F.expr(f"newest + INTERVAL {lateness} + INTERVAL 1 day").alias("_event_time"))
+         .write.mode("append").parquet(marks))
+        _append(closed, out_dir, checkpoint)
+
+
+def run_login_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, minutes: int = 15,
+                     **options) -> DataFrame:
+    """Login counts of all closed intervals; ``options`` are those of :func:`run_windows`."""
+    run_windows(spark, source_dir, out_dir, checkpoint, f"{minutes} minutes", [],
+                {"login_ct": F.count("time_stamp")}, **options)
+    return spark.read.schema("start timestamp_ntz, login_ct long").parquet(out_dir).withColumnRenamed(
+        "start", "interval_start")
 
 
 def login_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """15-minute login counts maintained by a stream over the login table."""
+    """15-minute login counts, appended by a stream over the login table as the intervals close."""
     base = shared_dir(spark, "login-counts")
-    return run_login_counts(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint")
-
+    return run_login_counts(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint", complete=True)
 
-DAILY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("day", T.DateType()),
-                      T.StructField("logins", T.LongType()),
-                      T.StructField("first_login", T.TimestampNTZType()),
-                      T.StructField("last_login", T.TimestampNTZType())])
 
-
-def run_daily_logins(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     lateness: str = LATENESS, file_glob: str = "*.parquet") -> DataFrame:
-    """Maintain one row per user and login day; returns the output table."""
-    src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
-    agg = src.groupBy("user_id", F.window("_event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("logins"), F.min("time_stamp").alias("first_login"),
-        F.max("time_stamp").alias("last_login"))
-    out = agg.select("user_id", F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"),
-                     "logins", "first_login", "last_login")
-    sink = LatestPerKey(out_dir, ["user_id", "day"], DAILY)
-    _run(out, sink, checkpoint)
-    return sink.read(spark)
+def run_daily_logins(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, **options) -> DataFrame:
+    """One row per user and closed login day; ``options`` are those of :func:`run_windows`."""
+    run_windows(spark, source_dir, out_dir, checkpoint, "1 day", ["user_id"],
+                {"logins": F.count("time_stamp"), "first_login": F.min("time_stamp"),
+                 "last_login": F.max("time_stamp")}, **options)
+    days = spark.read.schema("user_id long, start timestamp_ntz, logins long, first_login timestamp_ntz, "
+                             "last_login timestamp_ntz").parquet(out_dir)
+    return days.select("user_id", F.to_date("start").alias("day"), "logins", "first_login", "last_login")
 
 
 def daily_logins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and day: logins, first and last login time, from the stream."""
+    """Per user and day: logins, first and last login time, appended as the days close."""
     base = shared_dir(spark, "daily-logins")
-    return run_daily_logins(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint")
+    return run_daily_logins(spark, table_path(data_dir, "logins"), f"{base}/out", f"{base}/checkpoint", complete=True)
 
 
 def run_login_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                      lateness: str = LATENESS, file_glob: str = "*.parquet",
-                     files_per_date: int = 4) -> DataFrame:
+                     files_per_date: int | None = None) -> DataFrame:
     """Write each distinct (user_id, time_stamp) once, partitioned by login date.
 
     Rows missing a key are rejected.  De-duplication state is held until
     the watermark passes, so repeats arriving up to ``lateness`` late are
     still recognised; the file sink and checkpoint make restarts exact.
+    A batch's rows of one date are written by ``files_per_date`` tasks, by
+    default one for every eight shuffle partitions.
     """
     src = login_source(spark, source_dir, file_glob)
     valid = src.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
     clean = (valid.withWatermark("_event_time", lateness)
              .dropDuplicates(["user_id", "time_stamp", "_event_time"])
              .select("user_id", "time_stamp", "visited", F.to_date("time_stamp").alias("login_date")))
-    # each date is written by at most files_per_date tasks: few files per
-    # partition folder, and a date holding many rows is still split
-    salt = F.pmod(F.xxhash64("user_id", "time_stamp"), F.lit(files_per_date))
-    clean = clean.repartition("login_date", salt)
-    q = (clean.writeStream.outputMode("append").format("parquet").partitionBy("login_date")
-         .option("path", out_dir).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    files = files_per_date or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    clean = clean.repartition("login_date", F.pmod(F.xxhash64("user_id", "time_stamp"), F.lit(files)))
+    _append(clean, out_dir, checkpoint, "login_date")
     schema = T.StructType(LOGINS.fields + [T.StructField("login_date", T.DateType())])
     return spark.read.schema(schema).parquet(out_dir)
 
@@ -142,11 +137,25 @@ STATE = T.StructType([T.StructField("days", T.ArrayType(T.IntegerType())),
                       T.StructField("adopted", T.IntegerType())])
 
 
+#: Logins that a task gathers before it passes on their days.
+GATHERED = 1_000_000
+
+
+def _days_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Different rows of every ``GATHERED`` that a task reads, so that a busy account sends few."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.drop_duplicates())
+        size += len(batch)
+        if size >= GATHERED:
+            yield pd.concat(held).drop_duplicates()
+            held, size = [], 0
+    if held:
+        yield pd.concat(held).drop_duplicates()
+
+
 def _adoption_update(gaps: int, span_days: int):
     def update(key, batches, state):
-        import datetime as dt
-
-        import pandas as pd
         days: set[int] = set()
         adopted = None
         if state.exists:
@@ -183,14 +192,16 @@ def run_adoption_flags(spark: SparkSession, source_dir: str, users: DataFrame, o
     still combine with (those after the watermark minus the span), plus the
     earliest qualifying day found so far.  Changed flags are upserted.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    src = login_source(spark, source_dir, file_glob).withWatermark("_event_time", lateness)
-    days = src.select("user_id", F.datediff(F.to_date("time_stamp"), F.lit("1970-01-01")).alias("day_num"),
-                      "_event_time")
+    days = (login_source(spark, source_dir, file_glob).where("user_id IS NOT NULL AND time_stamp IS NOT NULL")
+            .select("user_id", F.unix_date(F.to_date("time_stamp")).alias("day_num"))
+            .mapInPandas(_days_once, "user_id long, day_num int")
+            .withColumn("_event_time", F.timestamp_seconds(F.col("day_num").cast("long") * 86_400))
+            .withWatermark("_event_time", lateness))
     flags = days.groupBy("user_id").applyInPandasWithState(
         _adoption_update(gaps, span_days), FLAGS, STATE, "update", GroupStateTimeout.NoTimeout)
     sink = LatestPerKey(out_dir, ["user_id"], FLAGS)
-    _run(flags, sink, checkpoint)
+    (flags.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
     latest = sink.read(spark)
     return (users.select("object_id").join(latest, users.object_id == latest.user_id, "left")
             .select("object_id", F.when(F.col("adopted_on").isNotNull(), 1).otherwise(0).cast("int").alias("adopted"),
