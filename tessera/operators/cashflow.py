@@ -21,64 +21,75 @@ def level_payment(loan: Column, rate: Column, months: int) -> Column:
         -loan * rate / (1.0 - F.pow(1.0 + rate, -months)))
 
 
+def single_rates(flows: np.ndarray, lo: float, hi: float) -> np.ndarray:
+    """Rate of every prefix of a series whose flows change sign at most once; NaN where there is none.
+
+    Such a prefix has one positive discount factor at which it is worth 0, so
+    halving the range between the bounds finds it, for all prefixes together.
+    """
+    last, power = np.arange(len(flows))[:, None], np.arange(len(flows))
+    kept = np.where(power <= last, flows, 0.0)
+    start = flows[np.argmax(flows != 0)]
+
+    def still_first(y: np.ndarray) -> np.ndarray:
+        """Whether the worth still has the sign of the first flow; large factors are scaled to stay finite."""
+        y = y[:, None]
+        shift = np.where(y > 1, last, 0)
+        return (kept * np.power(y, np.where(power <= last, power - shift, 0))).sum(axis=1) * start > 0
+
+    low, high = np.full(len(flows), 1 / (1 + hi)), np.full(len(flows), 1 / (1 + lo))
+    inside = still_first(low) & ~still_first(high)
+    for _ in range(70):
+        middle = (low + high) / 2
+        first = still_first(middle)
+        low, high = np.where(first, middle, low), np.where(first, high, middle)
+    return np.where(inside, 2 / (low + high) - 1, np.nan)
+
+
 def irr_of_prefixes(flows: np.ndarray, lo: float = -0.99, hi: float = 10.0) -> list[float | None]:
-    """IRR of every prefix f_0..f_k (k >= 1) of a cash-flow vector.
+    """IRR of every prefix f_0..f_k (k >= 1) of a cash-flow vector; None when it has none between the bounds.
 
-    NPV(x) = sum f_j (1+x)^-j is a polynomial in y = 1/(1+x); its real roots
-    with x in (lo, hi) where the NPV changes sign are the candidates, and the
-    one closest to 0 is returned (None when there is none).
+    Of several rates, the one closest to 0 is returned.  Only prefixes whose
+    flows change sign more than once can have several.
     """
-    out: list[float | None] = []
-    y_lo, y_hi = 1.0 / (1.0 + hi), 1.0 / (1.0 + lo)
-
-    def npv(c, x):
-        j = np.arange(len(c))
-        return float(np.sum(c / np.power(1.0 + x, j)))
-
-    for k in range(1, len(flows)):
-        c = np.asarray(flows[:k + 1], dtype=float)
-        if np.any(~np.isfinite(c)):
-            out.append(None)
-            continue
-        nz = np.nonzero(c)[0]
-        if len(nz) == 0:
-            out.append(None)
-            continue
-        coeffs = c[: nz[-1] + 1][::-1]  # highest power of y first
-        roots = np.roots(coeffs) if len(coeffs) > 1 else np.array([])
-        best = None
-        scale = max(abs(c[0]), 1e-12)
-        for r in roots:
-            if abs(r.imag) > 1e-7 * max(1.0, abs(r.real)):
-                continue
-            y = r.real
-            if not (y_lo < y < y_hi):
-                continue
-            x = 1.0 / y - 1.0
-            # polish with Newton steps on NPV(x)
-            for _ in range(50):
-                j = np.arange(len(c))
-                f = np.sum(c / np.power(1.0 + x, j))
-                d = np.sum(-j * c / np.power(1.0 + x, j + 1))
-                if d == 0:
-                    break
-                step = f / d
-                x_new = x - step
-                if not (lo < x_new < hi):
-                    break
-                x = x_new
-                if abs(step) < 1e-15 * max(1.0, abs(x)):
-                    break
-            eps = 1e-9 * max(1.0, abs(x))
-            if not (lo < x < hi):
-                continue
-            left, right = npv(c, max(lo + 1e-12, x - eps)), npv(c, min(hi - 1e-12, x + eps))
-            if abs(npv(c, x)) > 1e-6 * scale or left * right > 0:
-                continue
-            if best is None or abs(x) < abs(best):
-                best = float(x)
-        out.append(best)
-    return out
+    flows = np.asarray(flows, dtype=float)
+    finite = len(flows) if np.isfinite(flows).all() else int(np.argmin(np.isfinite(flows)))
+    used = np.flatnonzero(flows[:finite])
+    turns = used[1:][np.diff(np.sign(flows[used])) != 0]
+    simple = int(turns[1]) if len(turns) > 1 else finite
+    rates = single_rates(flows[:simple], lo, hi) if len(turns) else np.full(simple, np.nan)
+    out = [None if np.isnan(x) else float(x) for x in rates[1:]]
+    out += [nearest_rate(flows[:k + 1], lo, hi) for k in range(max(simple, 1), finite)]
+    return out + [None] * (len(flows) - 1 - len(out))
+
+
+def nearest_rate(flows: np.ndarray, lo: float, hi: float) -> float | None:
+    """The rate closest to 0 at which the worth of the flows changes sign.
+
+    The worth is a polynomial in y = 1/(1+x); its real roots are the candidates.
+    """
+
+    def npv(x):
+        return float(np.sum(flows / np.power(1.0 + x, periods)))
+
+    periods = np.arange(len(flows))
+    roots = np.roots(np.trim_zeros(flows, "b")[::-1])  # highest power of y first
+    real = roots.real[np.abs(roots.imag) <= 1e-7 * np.maximum(1.0, np.abs(roots.real))]
+    best = None
+    for x in 1.0 / real[(real > 1.0 / (1.0 + hi)) & (real < 1.0 / (1.0 + lo))] - 1.0:
+        for _ in range(50):  # Newton steps
+            slope = np.sum(-periods * flows / np.power(1.0 + x, periods + 1))
+            step = npv(x) / slope if slope else 0.0
+            if not lo < x - step < hi:
+                break
+            x -= step
+            if abs(step) < 1e-15 * max(1.0, abs(x)):
+                break
+        eps = 1e-9 * max(1.0, abs(x))
+        crosses = npv(max(lo + 1e-12, x - eps)) * npv(min(hi - 1e-12, x + eps)) <= 0
+        if crosses and (best is None or abs(x) < abs(best)):
+            best = float(x)
+    return best
 
 
 def running_irr(flows: DataFrame, key: str, period: str, flow: str, initial: str,

@@ -29,13 +29,40 @@ def test_irr_prefixes():
     # two sign changes: -100, 230, -132 has roots 10% and 20%; the one nearer 0 wins
     assert math.isclose(irr_of_prefixes(np.array([-100.0, 230.0, -132.0]))[1], 0.1, rel_tol=1e-9)
     assert irr_of_prefixes(np.array([100.0, 10.0]))[0] is None
+    assert irr_of_prefixes(np.array([0.0, 0.0])) == [None] and irr_of_prefixes(np.array([5.0])) == []
+    assert irr_of_prefixes(np.array([-100.0, 110.0, np.nan, 5.0]))[1:] == [None, None]
+
+
+def test_irr_is_the_nearest_change_of_sign():
+    rng = np.random.default_rng(4)
+    grid = np.geomspace(0.0101, 10.99, 40_001) - 1
+    for turns in (1, 2, 3):
+        for _ in range(20):
+            flows = np.concatenate([[-100.0], *[rng.uniform(1, 30, 8) * (-1) ** i for i in range(turns)]])
+            for k, x in enumerate(irr_of_prefixes(flows), 1):
+                worth = (flows[:k + 1] / (1 + grid[:, None]) ** np.arange(k + 1)).sum(axis=1)
+                cross = np.flatnonzero(np.sign(worth[1:]) != np.sign(worth[:-1]))
+                if x is None:
+                    assert not len(cross)
+                else:
+                    terms = flows[:k + 1] / (1 + x) ** np.arange(k + 1)
+                    assert abs(terms.sum()) <= 1e-9 * np.abs(terms).sum()
+                    assert not len(cross) or abs(x) <= np.abs(grid[cross]).min() + 1e-3
 
 
 def test_running_irr_law(spark, sf01):
-    got = RP.rental_running_irr(spark, sf01).toPandas()
-    model = RP.rental_returns_model(spark, sf01).toPandas()
-    assert len(got) == len(model)
+    bought = "2012-01-31"
+    got = RP.rental_running_irr(spark, sf01, purchase_date=bought).toPandas()
+    model = RP.returns_model(RP.rental_panel_build(spark, sf01), bought).toPandas()
+    assert len(got) == len(model) and got.period.max() > 50
     assert got.cf_irr.notna().any()
+    rates = got.set_index(["RegionID", "period"]).cf_irr
+    for region, flows in model.sort_values("period").groupby("RegionID"):
+        series = np.concatenate([[-0.2 * flows.P.iloc[0]], flows.net_cf])
+        for n, x in enumerate(rates.loc[region].sort_index(), 1):
+            if not np.isnan(x):
+                terms = series[:n + 1] / (1 + x) ** np.arange(n + 1)
+                assert abs(terms.sum()) <= 1e-9 * np.abs(terms).sum()
 
 
 def test_amortization_schedule_properties(spark):
