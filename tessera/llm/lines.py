@@ -6,6 +6,10 @@ the sites of that line are counted exactly.  A line found on enough sites
 stays in the document with the smallest id and goes from all others, so no
 text is lost.
 
+How many sites are enough depends on the line.  A long one is hardly written
+twice by chance, so a few sites show that it was copied.  A short one can be
+ordinary text and has to be on more of them, but never on more than most.
+
 Null texts and blank lines are left as they are, null sites aren't counted,
 and documents without an id keep their text.  Lines are compared without the
 blanks around them; those with fewer words than ``least_words`` always stay.
@@ -25,16 +29,21 @@ from tessera.sources.tables import read_table
 #: Base-2 logarithm of a sketch's registers.
 PRECISION = 12
 SEED = 42
+#: Characters from which on a line with a letter is long.
+LONG = 20
 #: Most widespread lines that are sent to every task; more are joined by a shuffle.
 BROADCAST_LINES = 500_000
 
 
-def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``line`` (a hash), ``site`` and ``doc_id`` of every line that can be removed."""
+def document_lines(docs: DataFrame, least_sites: int, short_sites: int, least_words: int) -> DataFrame:
+    """``line`` (a hash), ``site``, ``doc_id`` and ``least``, the sites it takes, of every line that can be removed."""
+    most = max(least_sites, docs.where("source IS NOT NULL").select("source").distinct().count() // 2 + 1)
     line = F.trim(F.col("line"))
+    long = (F.length(line) >= LONG) & line.rlike(r"\p{L}")
+    least = F.when(long, least_sites).otherwise(max(least_sites, min(short_sites, most)))
     return (docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n", -1)).alias("line"))
             .where(F.size(F.split(line, " +")) >= least_words)
-            .select("doc_id", "site", F.xxhash64(line).alias("line")))
+            .select("doc_id", "site", F.xxhash64(line).alias("line"), least.alias("least")))
 
 
 def _if_few(lines: DataFrame) -> DataFrame:
@@ -42,17 +51,18 @@ def _if_few(lines: DataFrame) -> DataFrame:
     return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
 
 
-def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """``line`` and ``home`` (its smallest document id) of the lines on at least ``least_sites`` sites."""
+def widespread_lines(lines: DataFrame) -> DataFrame:
+    """``line`` and ``home`` (its smallest document id) of the lines on at least ``least`` sites."""
     slack = 3 * 1.04 / 2 ** (PRECISION / 2)
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(PRECISION)))
     rough = reliable_checkpoint(
-        lines.groupBy("line").agg(sites.alias("sites"), F.min("doc_id").alias("home"))
-        .where(F.col("sites") >= F.floor(F.lit(least_sites * (1 - slack)))))
-    unsure = F.col("sites") <= F.ceil(F.lit(least_sites * (1 + slack)))
+        lines.groupBy("line").agg(sites.alias("sites"), F.min("doc_id").alias("home"), F.min("least").alias("least"))
+        .where(F.col("sites") >= F.floor(F.col("least") * (1 - slack))))
+    unsure = F.col("sites") <= F.ceil(F.col("least") * (1 + slack))
     exact = (lines.join(_if_few(rough.where(unsure).select("line")), "line", "left_semi")
-             .select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("exact"))
-             .where(F.col("exact") >= least_sites))
+             .select("line", "site", "least").distinct().groupBy("line")
+             .agg(F.count("site").alias("exact"), F.min("least").alias("least"))
+             .where(F.col("exact") >= F.col("least")))
     return rough.where(~unsure).select("line", "home").unionByName(
         rough.join(exact, "line", "left_semi").select("line", "home"))
 
@@ -71,10 +81,14 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([strip(*x) for x in zip(texts, removed)], dtype=object)
 
 
-def remove_repeated_lines(docs: DataFrame, least_sites: int = 10, least_words: int = 3) -> DataFrame:
-    """``doc`` (the row as it came), ``text`` without widespread lines, and ``removed``, how many of them it had."""
-    lines = document_lines(docs, least_words)
-    widespread = _if_few(reliable_checkpoint(widespread_lines(lines, least_sites)))
+def remove_repeated_lines(docs: DataFrame, least_sites: int = 3, short_sites: int = 10,
+                          least_words: int = 3) -> DataFrame:
+    """``doc`` (the row as it came), ``text`` without widespread lines, and ``removed``, how many of them it had.
+
+    Long lines go from ``least_sites`` sites on, short ones from ``short_sites`` or most of the sites, if that is less.
+    """
+    lines = document_lines(docs, least_sites, short_sites, least_words)
+    widespread = _if_few(reliable_checkpoint(widespread_lines(lines)))
     gone = (lines.join(widespread, "line").where(F.col("doc_id") != F.col("home"))
             .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")))
     return (docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("of"), "left")

@@ -114,6 +114,17 @@ def test_repeated_lines_stay_in_one_document(corpus, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_need_few_sites_and_short_ones_many(spark):
+    def left(sites, line, on):
+        docs = spark.createDataFrame([(i, f"{prose(i, 9)}\n{line if i < on else i}", "en", f"site{i}", 0)
+                                      for i in range(sites)], DOCS)
+        return sum(line in r.text for r in lines.remove_repeated_lines(docs).select("text").collect())
+
+    notice, reply = "Released under the MIT License.", "I do not know."
+    assert [left(20, notice, 4), left(4, notice, 3), left(20, notice, 2)] == [1, 1, 2]
+    assert [left(20, reply, 9), left(20, reply, 10), left(6, reply, 4)] == [9, 1, 1]
+
+
 def test_simhash_groups_equal_brute_force(spark, corpus, empty):
     near = [(3000 + i, prose(7, 400) + f" {i}", "en", "s", 0) for i in range(40)]
     docs = corpus.union(spark.createDataFrame(near, DOCS))
