@@ -2,7 +2,7 @@
 
 Candidates are validated first: card numbers by their check digit, account
 numbers by their checksum, dates by the calendar, network addresses by their
-range.  A valid one is read as a number in the range of its format, permuted
+range, phone numbers by their number of digits.  A valid one is read as a number in the range of its format, permuted
 there by a keyed Feistel network, and written in the same format.  Equal
 values get equal pseudonyms in all documents, however they are punctuated, and
 without the key they can't be traced back.
@@ -27,15 +27,28 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
 
 MAIL = re.compile(r"(?<![\w.%+-])([\w.%+-]{1,64}+)@((?:[\w-]{1,63}+\.)+[A-Za-z]{2,})")
-NUMBER = re.compile(r"""
-    (?<![\w.])(?:
-      (?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})
-    | (?P<network>\d{1,3}(?:\.\d{1,3}){3})
-    | (?P<account>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
-    | (?P<insured>\d{3}-\d\d-\d{4})
-    | (?P<card>\d(?:[ -]?\d){12,18})
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4} | \+\d{8,15})
-    )(?![\w]|[.-]\d)""", re.X)
+START = re.compile(r"(?<![\w.])(?=[+(\d]|[A-Z]{2}\d\d)")
+END = r"(?!\w|[.-]\d)"
+SHAPES = {kind: re.compile(shape, re.X) for kind, shape in {
+    "date": rf"(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}){END}",
+    "network": rf"\d{{1,3}}(?:\.\d{{1,3}}){{3}}{END}",
+    "account": rf"[A-Z]{{2}}\d\d(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?{END}",
+    "insured": rf"\d{{3}}-\d\d-\d{{4}}{END}",
+    "card": rf"\d(?:[ -]?\d){{12,18}}{END}",
+    # Groups of digits after a plus sign, a leading zero or a code in brackets, up to a date or a network address.
+    # A blank after seven digits or more ends the number.
+    "phone": r"""
+        (?=\(?(?:\+|00?)[1-9] | \([1-9]\d\d?\)) [(+]{0,2}\d+
+        (?:(?:[ \u00a0\u202f]?[()/.-]{1,2}[ ]? | (?<!\d{7})[ \u00a0\u202f](?!(?:\d{1,3}(?:\.\d{1,3}){3}
+            | \d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4})(?![\w]|[.-]\d)))\d+){0,9}(?!\w)""",
+    # Without any of these signs only the usual groups of a local number tell it.
+    "local phone": rf"""
+        (?:(?:\(\d{{2,4}}\)[ ]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}
+        | [6-9]\d\d(?:[ .-]\d\d){{3}} | [89]\d[ .-]\d{{3}}(?:[ .-]\d\d){{2}}){END}""",
+}.items()}
+#: Country code, and the digits that follow it where their number is fixed.
+COUNTRY = re.compile(r"\(?(?:\+|00)(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+FIXED_LENGTHS = {"1": 10, "33": 9, "34": 9}
 SECRET = re.compile(r"""(?i)(?<=["'= :])[0-9a-f]{32,64}(?![0-9a-z])""")
 
 
@@ -128,28 +141,76 @@ def _insured(text: str, key: bytes) -> str | None:
     return _characters(text, key, "insured") if valid else None
 
 
-def _phone(text: str, key: bytes) -> str:
-    """The country code stays; the same number with other punctuation gets the same digits."""
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    digits = re.sub(r"\D", "", text[len(code):])
-    return code + _refill(text[len(code):], _characters(digits, key, "phone"))
+def _local_phone(text: str, key: bytes, start: int = 0) -> str:
+    """The same number with other punctuation gets the same digits; those before ``start`` and a first zero stay."""
+    digits = re.sub(r"\D", "", text[start:])
+    tenth = 10 ** (len(digits) - 1)
+    low, size = (0, tenth) if digits[0] == "0" else (tenth, 9 * tenth)
+    new = low + permute(int(digits) - low, size, key, "phone")
+    return text[:start] + _refill(text[start:], f"{new:0{len(digits)}}")
+
+
+def _phone(text: str, key: bytes) -> str | None:
+    """The country code and the zero before an area code stay, so a number gets the same digits with either."""
+    country = COUNTRY.match(text)
+    code, start = (country[1], country.end()) if country else (None, 0)
+    zero = re.compile(r"\D*0").match(text, start) if code != "1" else None
+    start = zero.end() if zero else start
+    digits = len(re.sub(r"\D", "", text[start:]))
+    if code in FIXED_LENGTHS:
+        least = most = FIXED_LENGTHS[code]
+    elif code:
+        least, most = 7, (15 if "+" in text and code != "49" else 13) - len(code)
+    elif not zero:
+        least, most = 9, 10
+    elif re.match(r"\(?0\d\b", text):  # pairs of digits, all with the same mark between them
+        least, most = 9, 9 if len(set(re.findall(r"\D+", text.lstrip("(")))) == 1 else 0
+    else:
+        least, most = 8, 0 if re.fullmatch(r"\d{5}-\d{4}", text) else 11  # that would be a postal code
+    return _local_phone(text, key, start) if least <= digits <= most else None
 
 
 KINDS: dict[str, Callable[[str, bytes], str | None]] = {
-    "date": _date, "network": _network, "account": _account, "insured": _insured, "card": _card, "phone": _phone}
+    "date": _date, "network": _network, "account": _account, "insured": _insured, "card": _card, "phone": _phone,
+    "local phone": _local_phone}
+#: Kinds that can be followed by other digits: if the whole match isn't valid, its first groups can be.
+OPEN_ENDED = {"phone"}
+
+
+def _beginnings(text: str, kind: str) -> list[str]:
+    """The text and, for some kinds, the shorter ones that end before a separator, longest first."""
+    ends = [m.end() for m in re.finditer(r"\w(?=\W+\w)", text)] if kind in OPEN_ENDED else []
+    return [text, *[text[:end] for end in reversed(ends) if SHAPES[kind].fullmatch(text[:end])]]
+
+
+def _numbers(text: str, key: bytes) -> tuple[str, int]:
+    """Replace what has one of the shapes and is valid, and go on behind it."""
+    made, done, found, at, taken = [], 0, 0, 0, 0
+    while start := START.search(text, at):
+        at = start.start()
+        for kind, shape in SHAPES.items():
+            match = shape.match(text, at) if kind == "phone" or at >= taken else None
+            if not match:
+                continue
+            part, new = next(((p, n) for p in _beginnings(match[0], kind) if (n := KINDS[kind](p, key)) is not None),
+                             (None, None))
+            if new is not None:
+                made += [text[done:at], new]
+                done = at = at + len(part)
+                found += 1
+                break
+            if kind != "phone":
+                taken = max(taken, match.end())
+        else:
+            at += 1
+    return "".join([*made, text[done:]]), found
 
 
 def pseudonymize(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with pseudonyms, and how many it has."""
     if not text:
         return text, 0
-    found = 0
-
-    def number(match: re.Match) -> str:
-        nonlocal found
-        new = KINDS[match.lastgroup](match[0], key)
-        found += new is not None
-        return match[0] if new is None else new
+    text, found = _numbers(text, key)
 
     def mail(match: re.Match) -> str:
         nonlocal found
@@ -161,7 +222,6 @@ def pseudonymize(text: str | None, key: bytes) -> tuple[str | None, int]:
         found += 1
         return _characters(match[0], key, "secret", letters=6)
 
-    text = NUMBER.sub(number, text)
     text = SECRET.sub(secret, text)
     return MAIL.sub(mail, text) if "@" in text else text, found
 

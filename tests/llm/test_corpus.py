@@ -250,6 +250,21 @@ def test_pseudonyms_keep_formats_and_links():
         assert sorted(pseudonyms.permute(i, size, key, "x") for i in range(size)) == list(range(size))
 
 
+def test_phone_numbers_of_four_languages_get_pseudonyms():
+    # made-up phone numbers
+    for text in ("+33 1 23 45 67 89", "01 23 45 67 89", "0612345678", "+49 30 1234567", "+49 (0)30 1234567", "030 12345678",
+                 "(030) 123 45 67", "0049 30 12345678", "612 34 56 78", "+34 91 234 56 78", "+1 (301) 555-0346", "301-555-0346"):
+        new, n = pseudonyms.pseudonymize(f"call {text}, 24 hours", b"test")
+        assert n == 1 and text not in new and new.endswith(", 24 hours")
+        assert [c.isdigit() or c for c in new[5:-10]] == [c.isdigit() or c for c in text]
+    for text in ("+33 1 23 45 67 89", "01 23 45 67 89", "0612345678", "+49 30 1234567", "612 34 56 78"):
+        assert pseudonyms.pseudonymize(f"{text} 24 hours", b"test")[0] == pseudonyms.pseudonymize(text, b"test")[0] + " 24 hours"
+    home, abroad = (pseudonyms.pseudonymize(x, b"test")[0] for x in ("01 23 45 67 89", "+33 1 23 45 67 89"))
+    assert home[1:] == abroad[4:]
+    for text in ("02139-4307", "01-02-2024 10:30", "0.123456789", "0054994038693466", "00 12 13"):
+        assert pseudonyms.pseudonymize(text, b"test") == (text, 0)
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = spark.createDataFrame(
         [("bad.org", "2024-01-10", True), ("bad.org", "2024-01-10", True), ("bad.org", "2024-02-01", False),
