@@ -174,7 +174,7 @@ KINDS: dict[str, Callable[[str, bytes], str | None]] = {
     "date": _date, "network": _network, "account": _account, "insured": _insured, "card": _card, "phone": _phone,
     "local phone": _local_phone}
 #: Kinds that can be followed by other digits: if the whole match isn't valid, its first groups can be.
-OPEN_ENDED = {"phone"}
+OPEN_ENDED = {"phone", "card", "account"}
 
 
 def _beginnings(text: str, kind: str) -> list[str]:
@@ -184,12 +184,16 @@ def _beginnings(text: str, kind: str) -> list[str]:
 
 
 def _numbers(text: str, key: bytes) -> tuple[str, int]:
-    """Replace what has one of the shapes and is valid, and go on behind it."""
-    made, done, found, at, taken = [], 0, 0, 0, 0
+    """Replace what has one of the shapes and is valid, and go on behind it.
+
+    Inside of what isn't valid only phone numbers are looked for, and cards if it could have been one.
+    """
+    made, done, found, at, taken, failed = [], 0, 0, 0, 0, ""
     while start := START.search(text, at):
         at = start.start()
         for kind, shape in SHAPES.items():
-            match = shape.match(text, at) if kind == "phone" or at >= taken else None
+            inside = at < taken and kind != "phone" and not kind == failed == "card"
+            match = None if inside else shape.match(text, at)
             if not match:
                 continue
             part, new = next(((p, n) for p in _beginnings(match[0], kind) if (n := KINDS[kind](p, key)) is not None),
@@ -200,7 +204,7 @@ def _numbers(text: str, key: bytes) -> tuple[str, int]:
                 found += 1
                 break
             if kind != "phone":
-                taken = max(taken, match.end())
+                taken, failed = max(taken, match.end()), kind
         else:
             at += 1
     return "".join([*made, text[done:]]), found

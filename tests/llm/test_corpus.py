@@ -265,6 +265,20 @@ def test_phone_numbers_of_four_languages_get_pseudonyms():
         assert pseudonyms.pseudonymize(text, b"test") == (text, 0)
 
 
+def test_cards_beside_other_digits_get_pseudonyms():
+    # made-up card and account numbers
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    for number in (card, card.replace(" ", "-"), account):
+        alone, _ = pseudonyms.pseudonymize(number, b"test")
+        assert alone != number
+        for after in (" 123", " 12/26", " 2026"):
+            assert pseudonyms.pseudonymize(number + after, b"test") == (alone + after, 1)
+    alone, _ = pseudonyms.pseudonymize(card, b"test")
+    assert pseudonyms.pseudonymize(f"{card}-123", b"test") == (f"{alone}-123", 1)
+    assert pseudonyms.pseudonymize(f"123 {card}", b"test") == (f"123 {alone}", 1)
+    assert pseudonyms.pseudonymize(f"{card} 123 {card}", b"test") == (f"{alone} 123 {alone}", 2)
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = spark.createDataFrame(
         [("bad.org", "2024-01-10", True), ("bad.org", "2024-01-10", True), ("bad.org", "2024-02-01", False),
