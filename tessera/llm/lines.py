@@ -8,11 +8,13 @@ text is lost.
 
 How many sites are enough depends on the line.  A long one is hardly written
 twice by chance, so a few sites show that it was copied.  A short one can be
-ordinary text and has to be on more of them, but never on more than most.
+ordinary text and has to be on more of them, but never on more than most.  One
+of few words, such as a menu entry, has to be on most sites.
 
 Null texts and blank lines are left as they are, null sites aren't counted,
 and documents without an id keep their text.  Lines are compared without the
-blanks around them; those with fewer words than ``least_words`` always stay.
+blanks around them; those of few words and without a letter, such as brackets
+and rules, always stay.
 """
 
 from __future__ import annotations
@@ -39,10 +41,11 @@ def document_lines(docs: DataFrame, least_sites: int, short_sites: int, least_wo
     """``line`` (a hash), ``site``, ``doc_id`` and ``least``, the sites it takes, of every line that can be removed."""
     most = max(least_sites, docs.where("source IS NOT NULL").select("source").distinct().count() // 2 + 1)
     line = F.trim(F.col("line"))
-    long = (F.length(line) >= LONG) & line.rlike(r"\p{L}")
-    least = F.when(long, least_sites).otherwise(max(least_sites, min(short_sites, most)))
+    letter, worded = line.rlike(r"\p{L}"), F.size(F.split(line, " +")) >= least_words
+    least = (F.when((F.length(line) >= LONG) & letter, least_sites)
+             .when(worded, max(least_sites, min(short_sites, most))).otherwise(most))
     return (docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n", -1)).alias("line"))
-            .where(F.size(F.split(line, " +")) >= least_words)
+            .where(letter | worded)
             .select("doc_id", "site", F.xxhash64(line).alias("line"), least.alias("least")))
 
 
@@ -85,7 +88,8 @@ def remove_repeated_lines(docs: DataFrame, least_sites: int = 3, short_sites: in
                           least_words: int = 3) -> DataFrame:
     """``doc`` (the row as it came), ``text`` without widespread lines, and ``removed``, how many of them it had.
 
-    Long lines go from ``least_sites`` sites on, short ones from ``short_sites`` or most of the sites, if that is less.
+    Long lines go from ``least_sites`` sites on, short ones from ``short_sites`` or most of the sites, if that is less,
+    and short ones with fewer than ``least_words`` words if they are on most sites.
     """
     lines = document_lines(docs, least_sites, short_sites, least_words)
     widespread = _if_few(reliable_checkpoint(widespread_lines(lines)))

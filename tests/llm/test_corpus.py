@@ -123,6 +123,8 @@ def test_long_lines_need_few_sites_and_short_ones_many(spark):
     notice, reply = "Released under the MIT License.", "I do not know."
     assert [left(20, notice, 4), left(4, notice, 3), left(20, notice, 2)] == [1, 1, 2]
     assert [left(20, reply, 9), left(20, reply, 10), left(6, reply, 4)] == [9, 1, 1]
+    passage = "本网站的所有内容均受版权保护未经书面许可不得转载或复制"
+    assert [left(20, passage, 3), left(20, "Home", 10), left(20, "Home", 11), left(6, "}", 6)] == [1, 10, 1, 6]
 
 
 def test_simhash_groups_equal_brute_force(spark, corpus, empty):
