@@ -39,10 +39,12 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 100, chars: int = 1_00
     """One dictionary per value of ``lang``: up to ``passages`` passages of ``chars`` characters.
 
     The documents, and the place of the passage in each, are chosen by a hash
-    of the text, so all of the labelled rows can be drawn.
+    of the text, so all of the labelled rows can be drawn.  Copies of a text
+    are drawn together and count once.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(texts.alias("n")).collect()}
     if not counts:
         return {}
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(2.0 * passages / n))])
@@ -50,7 +52,7 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 100, chars: int = 1_00
     start = F.pmod(draw, F.ceil(F.length("text") / chars)) * chars + 1
     rows = (known.where(F.shiftrightunsigned(draw, 11) / F.lit(2.0 ** 53) < F.element_at(share, F.col("lang")))
             .select("lang", F.hash("text").alias("place"), F.substring("text", start, F.lit(chars)).alias("passage"))
-            .collect())
+            .distinct().collect())
     found: dict[str, dict[bytes, None]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.place, r.passage)):
         own = found.setdefault(row.lang, {})

@@ -107,6 +107,12 @@ def test_language_of_unseen_documents(corpus, empty):
     assert language.predict_languages(empty).count() == 0
 
 
+def test_language_with_few_texts_among_many_copies_is_learned(spark):
+    copies = spark.range(20_000).select(F.lit("es").alias("lang"), F.lit(prose(1, 60, "es")).alias("text"))
+    others = spark.createDataFrame([("en", prose(i, 60)) for i in range(50)], "lang string, text string")
+    assert language.fit_dictionaries(copies.union(others)).keys() == {"en", "es"}
+
+
 def test_repeated_lines_stay_in_one_document(corpus, empty):
     rows = lines.remove_repeated_lines(corpus, least_sites=12).select("doc.doc_id", "text", "doc.text").collect()
     assert [r.doc_id for r in rows if "All rights" in (r[1] or "")] == [0]
