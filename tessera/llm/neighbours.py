@@ -9,8 +9,9 @@ in double precision.
 Vectors and queries meet in blocks of bounded size, and only the best of each
 block are merged.  Vectors that are null, zero, hold a null or non-finite
 component or have another length than most take no part; neither do rows
-without an id.  A query's own id is never among its neighbours.  Ties go to
-the smaller id.
+without an id.  Of rows that share an id, the one with the smallest vector
+counts.  A query's own id is never among its neighbours.  Ties go to the
+smaller id.
 """
 
 from __future__ import annotations
@@ -97,7 +98,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-        F.coalesce(is_query, F.lit(False)).alias("asks"))
+        F.coalesce(is_query, F.lit(False)).alias("asks")).groupBy("vec_id").agg(
+        F.min("embedding").alias("embedding"), F.max("asks").alias("asks"))
     sizes = rows.groupBy(F.size("embedding").alias("size")).agg(
         F.count("*").alias("n"), F.count_if("asks").alias("asking")).orderBy(F.desc("n"), "size").first()
     size, n, asking = sizes or (0, 0, 0)

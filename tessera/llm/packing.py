@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.sources.tables import read_table, spread
 
@@ -32,6 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = {"<|endoftext|>": 50256}
 #: Words whose ids a process keeps, and rests that wait in a task.
 KNOWN_WORDS, POOL = 500_000, 4_096
+#: Bytes of token ids that are handed on together.
+BATCH = 2_000_000
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,17 +43,24 @@ class WordIds(dict):
 
     A blank between two other characters always starts a new token, so a text
     can be encoded word by word.  Where a blank touches other white space it
-    may not; such words are None and their text is encoded as a whole.
+    may not; such words are None and their text is encoded as a whole.  Texts
+    with white space too long for the splitting pattern are encoded from the
+    vocabulary's full description, which lies beside its ranks.
     """
 
     def __init__(self, ranks_file: str):
         super().__init__()
+        self.description = os.path.splitext(ranks_file)[0] + ".json"
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            found = self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            found = Tokenizer.from_file(self.description).encode(text, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= KNOWN_WORDS:
@@ -164,15 +174,16 @@ def _pack(ranks_file: str, capacity: int, end_id: int):
         def table() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
-        rows, number = [], TaskContext.get().partitionId() << 36
+        rows, size, number = [], 0, TaskContext.get().partitionId() << 36
         for number, sequence in enumerate(sequences(batches), number):
             offset = 0
             for doc, start, ids, total in sequence:
                 rows.append((doc, start, len(ids) // 4, ids, total, number, offset))
                 offset += len(ids) // 4
-            if len(rows) >= 2_000:
+            size += 4 * offset
+            if size >= BATCH:
                 yield table()
-                rows = []
+                rows, size = [], 0
         if rows:
             yield table()
 

@@ -86,6 +86,16 @@ def test_pieces_rebuild_every_document_without_padding(corpus, empty, spark):
     assert packing.pack_documents(empty, packing.ranks_path()).count() == 0
 
 
+def test_very_long_white_space_is_packed(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_500_000]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
+    pieces = packing.pack_documents(docs.coalesce(1), packing.ranks_path()).collect()
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = b"".join(p.token_ids for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_best_fill_equals_brute_force():
     rng = random.Random(4)
     for _ in range(60):
@@ -182,7 +192,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     vectors[50:60] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 48), (902, [None] * 48), (903, [float("nan")] * 48), (904, [1.0]), (None, rows[1][1])]
-    found = neighbours.nearest_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"),
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows + odd + rows[:40], "vec_id long, embedding array<double>"),
                                        F.col("vec_id") % 20 == 0, k=20).collect()
     assert len(found) == 30 * 20
     hits = 0
