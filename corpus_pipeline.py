@@ -14,19 +14,30 @@ from tessera.session import shared_dir
 from tessera.sources.tables import read_table
 
 
+#: Bytes of text that a Python worker receives at once.  Without a limit, long texts decide how much memory it needs.
+BATCH = 4_000_000
+
+
+def _bounded_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
+    _bounded_batches(spark)
     return predict_languages(docs).where("NOT found.rejected").select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sites repeat, their length counted anew."""
+    _bounded_batches(spark)
     new = {"text": F.col("text"), "n_chars": F.when(F.col("removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))}
     return remove_repeated_lines(docs).select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies."""
+    _bounded_batches(spark)
     return keep_one_of_each(docs)
 
 
@@ -37,6 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of equal length."""
+    _bounded_batches(spark)
     return pack_documents(docs, ranks_path())
 
 
