@@ -7,6 +7,7 @@ Every job receives the folder holding its tables and reads
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,3 +36,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def table_versions(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """Number, size and latest change of the files of some tables; differs once a table is written anew."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(tuple(read_table(spark, data_dir, name).select(file.alias("file")).distinct().agg(
+        F.count("*"), F.sum("file.file_size"), F.max("file.file_modification_time").cast("string"),
+        F.sum(F.hash("file"))).first()) for name in names)
