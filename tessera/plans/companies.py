@@ -326,20 +326,25 @@ IDENTITY = [("permalink", "company_permalink"), ("name", "company_name"),
             ("city", "company_city"), ("status", "status")]
 
 
-def company_features(companies: DataFrame, acquisitions: DataFrame, rounds: DataFrame,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One feature row per company name for status modelling."""
+def merged_companies(companies: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Profiles and acquisitions that agree in all shared columns as one row, and one row per company name."""
     c = companies.where(F.col("name").isNotNull()).select(
         *[p[0] for p in IDENTITY], "funding_rounds", "founded_at", "first_funding_at", "last_funding_at")
     a = acquisitions.where(F.col("company_name").isNotNull()).select(
         *[p[1] for p in IDENTITY[:-1]], F.lit("acquired").alias("status"), "acquired_at")
     merged = null_safe_full_join(c, a, IDENTITY, [p[0] for p in IDENTITY])
-    merged = first_per_key(merged, ["name"], [
+    return first_per_key(merged, ["name"], [
         F.col("permalink").asc_nulls_last(), F.col("acquired_at").asc_nulls_last(),
         F.col("status").asc_nulls_last(), F.col("category_code").asc_nulls_last(),
         F.col("region").asc_nulls_last(), F.col("city").asc_nulls_last(),
         F.col("funding_rounds").asc_nulls_last(), F.col("founded_at").asc_nulls_last(),
         F.col("first_funding_at").asc_nulls_last(), F.col("last_funding_at").asc_nulls_last()])
+
+
+def company_features(companies: DataFrame, acquisitions: DataFrame, rounds: DataFrame,
+                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """One feature row per company name for status modelling."""
+    merged = merged_companies(companies, acquisitions)
     r = rounds.distinct().where(F.col("company_name").isNotNull())
     w = Window.partitionBy("company_name").orderBy(F.col("funded_at").asc_nulls_last(), "round_id")
     totals = (r.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_rounds)

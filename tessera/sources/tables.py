@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_pattern(path: str) -> str:
+    """A pattern that only ``path`` matches: a single file can't be a stream's base folder, but a pattern can."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster when the input has too few splits.
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.session import shared_dir
 from tessera.sources.schemas import APP_USERS, LOGINS
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, stream_pattern, table_path
 from tessera.streaming.sinks import LatestPerKey
 
 LATENESS = "31 days"
@@ -32,9 +32,7 @@ def login_source(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     reader = spark.readStream.schema(LOGINS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # a single file can't be a stream's base folder, but a pattern that only it matches can stand for it
-    path = source_dir.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumn("_event_time", F.col("time_stamp").cast("timestamp"))
+    return reader.parquet(stream_pattern(source_dir)).withColumn("_event_time", F.col("time_stamp").cast("timestamp"))
 
 
 def _append(stream: DataFrame, out_dir: str, checkpoint: str, *parts: str) -> None:

@@ -72,7 +72,8 @@ def test_frames_helpers(spark):
     assert [r.v for r in FR.rows_at_max(df, "v").collect()] == [3]
     other = spark.createDataFrame([("x",)], "k string")
     assert sorted((r.v, r.f) for r in FR.membership_flag(df, other, "k", "f").collect()) == [(1, 1), (2, 0), (3, 1)]
-    assert FR.row_sum(["v", "v"]) is not None
+    sums = spark.createDataFrame([(1, 2.5), (None, 2.0), (None, None)], "a int, b double").select(FR.row_sum(["a", "b"]))
+    assert [r[0] for r in sums.collect()] == [3.5, 2.0, 0.0]
     sample = FR.sample_rows(spark.range(100), 250, seed=3)
     assert sample.count() == 250
 
