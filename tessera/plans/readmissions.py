@@ -6,9 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import normal_two_sided_p
+from tessera.sources.sheets import read_sheets
 from tessera.sources.tables import read_table
 
 RATIO = "excess_readmission_ratio"
+#: Header of the sheets that states export.
+SHEET = ["provider_number", "hospital_name", "measure_name", "number_of_discharges", RATIO]
+
+
+def import_readmission_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hospital and measure of all sheets in ``folder``; a sheet is named after its state.
+
+    Discharges that aren't a whole number are NULL.
+    """
+    rows = read_sheets(spark, folder, SHEET, tag="state").where(F.col("provider_number").rlike("^[0-9]+$"))
+    return rows.select(
+        "state", F.col("provider_number").cast("long"), "hospital_name", "measure_name",
+        F.when(F.col("number_of_discharges").rlike("^[0-9]+$"), F.col("number_of_discharges").try_cast("long"))
+        .alias("discharges"), F.col(RATIO).cast("double").alias(RATIO)).distinct()
 
 
 def known_readmissions(rows: DataFrame) -> DataFrame:
