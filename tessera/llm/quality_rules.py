@@ -1,21 +1,25 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-Every rule rejects documents in which one measure is above a cutoff.  For each
-stratum and rule, all cutoffs of a fixed grid are tried on the labelled good
-documents.  A cutoff is certified if an exact binomial test shows that it
-rejects at most ``most_rejected`` of the good documents; the error level is
-divided by the number of tests, so all certified cutoffs hold together.  The
-strictest certified cutoff is used.  A stratum with too few labelled documents
-certifies none and loses no document to that rule.
+Every rule rejects documents in which one measure is above a cutoff.  The
+cutoffs of all rules move together, in fixed steps from loose to strict.  For
+each stratum, the steps are tested in this order on the labelled good documents:
+an exact binomial test must show that a step rejects at most ``most_rejected``
+of them.  The first step that fails ends the stratum, and the last one that held
+is used.  As the order is fixed beforehand, the steps need no correction among
+each other; only the error level is divided by the number of strata, so that all
+certified cutoffs hold together.  A stratum with too few labelled documents
+certifies none and loses no document to the rules.
 
 Null and empty texts have no words and fail the base rule.  A null stratum
 value is a stratum of its own.  Where labels of a document contradict each
-other, it doesn't count as good.
+other, it doesn't count as good.  Equal texts count once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +30,15 @@ from tessera.sources.tables import read_table
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Per rule: the measure and the cutoffs tried.
+#: Per rule: the measure, its loosest and its strictest cutoff.
 RULES = {
-    "symbols_per_word": [0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 1.0, 2.0],
-    "repeated_words": [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4],
-    "repeated_lines": [0.002, 0.005, 0.01, 0.02, 0.05, 0.1],
-    "word_length": [5.0, 5.5, 6.0, 6.5, 7.0, 7.5, 8.0, 9.0, 10.0, 12.0, 15.0],
+    "symbols_per_word": (2.0, 0.01),
+    "repeated_words": (0.4, 0.02),
+    "repeated_lines": (0.1, 0.002),
+    "word_length": (15.0, 5.0),
 }
+#: Steps from the loosest to the strictest cutoffs, each by the same factor.
+STEPS = 24
 #: Most strata whose cutoffs are sent to every task; more are joined by a shuffle.
 BROADCAST_STRATA = 100_000
 
@@ -105,32 +111,38 @@ def most_failures(n: Column, rate: float, level: Column) -> Column:
     return F.aggregate(F.sequence(first, F.ceil(mean).cast("long")), zero, step, lambda s: s["k"])
 
 
+def cutoffs_at(step: int) -> list[float]:
+    """The cutoff of every rule at a step."""
+    return [loose * (strict / loose) ** (step / (STEPS - 1)) for loose, strict in RULES.values()]
+
+
 def certified_cutoffs(good: DataFrame, most_rejected: float, error: float) -> DataFrame:
-    """``stratum`` and ``cutoffs``: per rule the strictest certified cutoff, or NULL.
+    """``stratum`` and ``cutoffs``, those of the strictest certified step, or NULL.
 
     ``good`` has ``stratum`` and ``values``, one row per labelled good document.
     """
-    above = [F.count_if(F.col("values")[r] > cut).alias(f"r{r}_{c}")
-             for r, cuts in enumerate(RULES.values()) for c, cut in enumerate(cuts)]
-    counts = reliable_checkpoint(good.groupBy("stratum").agg(F.count("*").alias("n"), *above))
-    tests = max(1, counts.count()) * len(above)
-    allowed = counts.withColumn("allowed", most_failures(F.col("n"), most_rejected, F.lit(error / tests)))
-    return allowed.select("stratum", F.array(*[
-        F.coalesce(*[F.when(F.col(f"r{r}_{c}") <= F.col("allowed"), F.lit(cut)) for c, cut in enumerate(cuts)])
-        for r, cuts in enumerate(RULES.values())]).alias("cutoffs"))
+    rejected = [F.count_if(reduce(or_, [F.col("values")[r] > cut for r, cut in enumerate(cutoffs_at(step))]))
+                .alias(f"step_{step}") for step in range(STEPS)]
+    counts = reliable_checkpoint(good.groupBy("stratum").agg(F.count("*").alias("n"), *rejected))
+    allowed = counts.withColumn("allowed", most_failures(F.col("n"), most_rejected, F.lit(error / max(1, counts.count()))))
+    # A stricter step rejects all that a looser one does, so no step holds after one that failed.
+    return allowed.select("stratum", F.coalesce(*[
+        F.when(F.col(f"step_{step}") <= F.col("allowed"), F.array(*map(F.lit, cutoffs_at(step))))
+        for step in reversed(range(STEPS))]).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                   most_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``kept`` and the certified ``cutoffs`` of every document."""
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = reliable_checkpoint(docs.select("doc_id", F.col(stratum).alias("of"), measures(F.col("text")).alias("m"))
-                                   .select("doc_id", "of", "m.*").withColumn("base_failed", base_failed)
+    measured = reliable_checkpoint(docs.select("doc_id", F.col(stratum).alias("of"), F.xxhash64("text").alias("same"),
+                                               measures(F.col("text")).alias("m"))
+                                   .select("doc_id", "of", "same", "m.*").withColumn("base_failed", base_failed)
                                    .withColumn("values", rule_values(F.col("base_failed"))))
     right = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     good = measured.where("NOT base_failed").join(right, "doc_id", "left_semi").select(
-        F.col("of").alias("stratum"), "values")
-    cutoffs = reliable_checkpoint(certified_cutoffs(good, most_rejected / len(RULES), error))
+        F.col("of").alias("stratum"), "same", "values").dropDuplicates(["stratum", "same"])
+    cutoffs = reliable_checkpoint(certified_cutoffs(good, most_rejected, error))
     if cutoffs.count() <= BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)
     rejected = F.exists(F.zip_with("values", "cutoffs", lambda v, c: F.coalesce(v > c, F.lit(False))), lambda x: x)

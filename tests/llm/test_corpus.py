@@ -205,7 +205,7 @@ def test_nearest_vectors_equal_brute_force(spark):
 
 def test_certified_cutoffs_reject_few_good_documents(spark, empty):
     # made-up documents: good ones are prose, bad ones carry symbols
-    good = [(i, prose(i % 90, 60), "en", "s", 0) for i in range(3000)]
+    good = [(i, prose(i, 60), "en", "s", 0) for i in range(3000)]
     bad = [(9000 + i, prose(i, 60).replace(" ", "### "), "en", "s", 0) for i in range(30)]
     docs = spark.createDataFrame(good + bad, DOCS)
     labels = docs.select("doc_id", (F.col("doc_id") < 9000).cast("int").alias("quality"))
@@ -215,6 +215,18 @@ def test_certified_cutoffs_reject_few_good_documents(spark, empty):
     assert quality_rules.judge_quality(empty, labels).count() == 0
 
 
+def test_certified_limit_on_false_rejections_holds(spark):
+    # 400 made-up strata of 600 good documents each; how many a step rejects in truth is known
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0 ** 53)
+    good = spark.range(400 * 600).select((F.col("id") % 400).alias("stratum"), F.array(
+        F.lit(0.0), F.lit(0.0), F.lit(0.0), 15 * F.pow(F.lit(1 / 3), 20 * draw)).alias("values"))
+    strata = quality_rules.certified_cutoffs(good, most_rejected=0.02, error=0.05 * 400).collect()
+    truth = [np.log(15 / r.cutoffs[3]) / np.log(3) / 20 for r in strata if r.cutoffs]
+    assert len(truth) > 350 and np.mean(np.array(truth) > 0.02) * len(truth) / 400 <= 0.08
+    few = quality_rules.certified_cutoffs(good.where("id < 40000"), 0.02, 0.05).collect()
+    assert all(r.cutoffs is None for r in few)
+
+
 def test_measures_and_binomial_bound(spark):
     text = "a b c d\na b c e\n\n a b c d\na b c d #x"
     row = spark.createDataFrame([(text,)], "text string").select(quality_rules.measures(F.col("text")).alias("m")).first().m
