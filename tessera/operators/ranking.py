@@ -74,4 +74,7 @@ def average_rank_pct(df: DataFrame, col: str, out: str) -> DataFrame:
     total = df.where(F.col(col).isNotNull()).count()
     ranks = placed.select(col, ((F.col("_before") + (F.col("_ties") + 1) / 2.0)
                                 / F.lit(float(max(total, 1)))).alias(out))
-    return df.join(ranks, on=col, how="left")
+    # Rows without a value match nothing; a second key keeps them from meeting in one task.
+    spread = F.when(F.col(col).isNull(), F.monotonically_increasing_id() % 1_000).otherwise(F.lit(0).cast("long"))
+    return df.withColumn("_spread", spread).join(
+        ranks.withColumn("_spread", F.lit(0).cast("long")), on=[col, "_spread"], how="left").drop("_spread")

@@ -208,10 +208,11 @@ def investor_round_scores(investments: DataFrame) -> DataFrame:
     The running amount per investor is computed on (investor, date) totals,
     so an investor with a huge share of rows is a window over its distinct
     dates only; the rows then pick up their date's running amount by join.
+    Amounts are added up as given, so that equal totals share a rank.
     """
     inv = (investments.distinct()
            .where(F.col("company_name").isNotNull() & F.col("funded_at").isNotNull())
-           .withColumn("amount", F.col("raised_amount_usd") / 1e6))
+           .withColumnRenamed("raised_amount_usd", "amount"))
     per_day = inv.groupBy("investor_name", "funded_at").agg(F.sum("amount").alias("_day_amt"))
     w = Window.partitionBy("investor_name").orderBy("funded_at").rowsBetween(Window.unboundedPreceding, 0)
     per_day = per_day.withColumn("_cum", F.sum("_day_amt").over(w)).drop("_day_amt")
@@ -233,7 +234,7 @@ def investor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INVESTOR_SCORES_SQL = """
 WITH i AS (SELECT DISTINCT * FROM investments),
-j AS (SELECT *, raised_amount_usd / 1000000 AS amount FROM i
+j AS (SELECT *, raised_amount_usd AS amount FROM i
       WHERE company_name IS NOT NULL AND funded_at IS NOT NULL),
 c AS (SELECT *, CASE WHEN amount IS NOT NULL THEN SUM(amount) OVER (PARTITION BY investor_name ORDER BY funded_at
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum_amt FROM j),

@@ -51,8 +51,9 @@ def latest_members(members: DataFrame) -> DataFrame:
 
 
 def _member_label() -> F.Column:
+    """Surname and first name; NULL if either is missing."""
     return F.when(F.col("memid") == GUEST, F.col("surname")) \
-        .otherwise(F.concat_ws(", ", F.col("surname"), F.col("firstname")))
+        .otherwise(F.concat("surname", F.lit(", "), "firstname"))
 
 
 def booking_costs(bookings: DataFrame, facilities: DataFrame) -> DataFrame:
