@@ -16,7 +16,7 @@ of the words, without a tree:
 Each suffix is on the smaller side at most log(n) times, so a text of n words
 takes about n log(n) steps, whatever it repeats.  Texts in which no ``LEAST * 2 / 3``
 words occur twice have no run and skip the suffix array.  Documents are searched
-where they are stored; nothing is shuffled.  A task needs about 300 bytes for
+where they are stored; nothing is shuffled.  A task needs about 350 bytes for
 each word of its longest text.
 
 Null and empty texts have no words and no runs.  Repeated rows are judged alike.
