@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.text import naive_bayes_score, term_counts
-from tessera.plans.documents import NAIVE_BAYES_SCORES_SQL, store_quality_model
+from tessera.plans.documents import NAIVE_BAYES_SCORES_SQL, write_quality_model
 from tessera.session import shared_dir
 from tessera.sources.tables import stream_pattern, table_path
 
@@ -23,7 +23,7 @@ def run_quality_scores(spark: SparkSession, source: str, model_dir: str, out_dir
                        files_per_batch: int | None = None) -> DataFrame:
     """Append the scores of all documents at ``source`` that have none yet, and return the table of scores.
 
-    ``model_dir`` is where :func:`store_quality_model` put the model.  A
+    ``model_dir`` is where :func:`write_quality_model` put the model.  A
     document without a term that the model knows gets the class prior.
     """
     terms, priors = spark.read.parquet(f"{model_dir}/terms"), spark.read.parquet(f"{model_dir}/priors").first().asDict()
@@ -46,7 +46,7 @@ def run_quality_scores(spark: SparkSession, source: str, model_dir: str, out_dir
 def quality_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, read as a stream and scored by a model trained beforehand."""
     base = shared_dir(spark, "quality-scores")
-    store_quality_model(spark, data_dir, f"{base}/model")
+    write_quality_model(spark, data_dir, f"{base}/model")
     return run_quality_scores(spark, table_path(data_dir, "documents"), f"{base}/model", f"{base}/scores",
                               f"{base}/checkpoint")
 

@@ -1,7 +1,7 @@
 import pytest
 
 from helpers import assert_same
-from tessera.plans.documents import naive_bayes_scores, store_quality_model
+from tessera.plans.documents import naive_bayes_scores, write_quality_model
 from tessera.streaming import scores as S
 
 
@@ -13,7 +13,7 @@ def test_streamed_scores_match_sql(spark, request, which):
 
 def test_documents_that_arrive_later_are_scored_once_by_the_same_model(spark, sf001, tmp_path):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
-    store_quality_model(spark, sf001, f"{tmp_path}/model")
+    write_quality_model(spark, sf001, f"{tmp_path}/model")
 
     def score(part):
         docs.where(f"doc_id % 3 = {part}").write.mode("append").parquet(f"{tmp_path}/docs")
