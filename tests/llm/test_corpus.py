@@ -264,6 +264,15 @@ def test_preferences_rank_held_out_documents(spark, empty):
     assert all(r.s == pytest.approx(0.3) for r in docs.select(unlearned("text").alias("s")).collect())
 
 
+def test_preferences_are_learned_from_every_labelled_document(spark):
+    rows = spark.range(3_000).select(F.col("id").alias("doc_id"), F.array(F.col("id").cast("double")).alias("x"),
+                                     (F.col("id") % 300 != 0).alias("good"))
+    groups = preference.groups_of_both(rows, 2_990, 10).collect()
+    assert sorted(x[0] for g in groups for x in g.better) == [i for i in range(3_000) if i % 300]
+    assert {x[0] for g in groups for x in g.worse} == set(range(0, 3_000, 300))
+    assert all(len(g.worse) == 10 for g in groups)
+
+
 def test_pseudonyms_keep_formats_and_links():
     # made-up personal data
     key = b"test"
