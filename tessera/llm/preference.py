@@ -113,8 +113,9 @@ def _slopes(weights: np.ndarray, scale: np.ndarray):
 def learn_preference(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3) -> Preference:
     """Learn from all labelled documents, by Newton's method on the logistic loss of feature differences."""
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    rows = reliable_checkpoint(spread(docs.select("doc_id", "text")).join(known, "doc_id").select(
-        "doc_id", "good", text_features("text").alias("x")))
+    # The features are much smaller than the texts, so they are what the join moves, however many labels there are.
+    rows = reliable_checkpoint(spread(docs.select("doc_id", "text")).select(
+        "doc_id", text_features("text").alias("x")).join(known.hint("merge"), "doc_id"))
     n, good = rows.agg(F.count("*"), F.count_if("good")).first()
     if not 0 < good < n:
         size = len(features(""))
