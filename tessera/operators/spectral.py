@@ -42,13 +42,18 @@ def normalized(edges: DataFrame) -> DataFrame:
     return reliable_checkpoint(scaled.unionByName(degree.select("node", F.col("node").alias("other"), F.lit(0.0).alias("weight"))))
 
 
-def _product(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Add ``product``, every node's sum of its neighbours' ``x`` by weight; the node keeps its own columns."""
-    own = [F.first(F.when(F.col("node") == F.col("other"), F.col(c)), ignorenulls=True).alias(c)
-           for c in state.columns if c != "node"]
-    joined = edges.join(state.withColumnRenamed("node", "other"), "other")
-    sums = Summarizer.metrics("sum").summary(array_to_vector("x"), F.col("weight"))["sum"]
-    return joined.groupBy("node").agg(vector_to_array(sums).alias("product"), *own)
+def _product(edges: DataFrame, state: DataFrame, size: int) -> DataFrame:
+    """Add ``product``, every node's sum of its neighbours' ``x`` by weight; the node keeps its own columns.
+
+    Each of the ``size`` values is a plain sum, so what a node's neighbours send
+    it is little more than the values themselves.
+    """
+    own = [c for c in state.columns if c != "node"]
+    summed = {("product", i): F.col("x")[i] * F.col("weight") for i in range(size)} | {
+        (c, i): F.when(F.col("node") == F.col("other"), F.col(c)[i]) for c in own for i in range(size)}
+    sums = edges.join(state.withColumnRenamed("node", "other"), "other").groupBy("node").agg(
+        *[F.sum(value).alias(f"{c}_{i}") for (c, i), value in summed.items()])
+    return sums.select("node", *[F.array(*[f"{c}_{i}" for i in range(size)]).alias(c) for c in ("product", *own)])
 
 
 def _gram(state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -74,16 +79,16 @@ def leading_vectors(edges: DataFrame, k: int, turns: int = 3, degree: int = 8,
     """
     start = F.transform(F.sequence(F.lit(1), F.lit(k + spare)), lambda i: F.xxhash64("node", i) / F.lit(2.0 ** 63))
     state = reliable_checkpoint(edges.where("node = other").select("node", start.alias("x")))
-    values, limit = np.zeros(k), 0.5
+    values, limit, size = np.zeros(k), 0.5, k + spare
     for _ in range(turns):
         # The eigenvalues from -1 to the limit are mapped to those from -1 to 1.
         scale, shift = 2 / (1 + limit), (1 - limit) / (1 + limit)
         mapped = F.zip_with("product", "x", lambda p, x: F.lit(scale) * p + F.lit(shift) * x)
-        state = _product(edges, state).select("node", mapped.alias("x"), F.col("x").alias("before"))
+        state = _product(edges, state, size).select("node", mapped.alias("x"), F.col("x").alias("before"))
         for _ in range(degree - 1):
-            state = _product(edges, state).select(
+            state = _product(edges, state, size).select(
                 "node", F.zip_with(mapped, "before", lambda new, old: 2 * new - old).alias("x"), F.col("x").alias("before"))
-        state = reliable_checkpoint(_product(edges, reliable_checkpoint(state.select("node", "x"))))
+        state = reliable_checkpoint(_product(edges, reliable_checkpoint(state.select("node", "x")), size))
         gram, image = _gram(state)
         length = np.sqrt(np.maximum(gram.diagonal(), 1e-300))
         sizes, axes = np.linalg.eigh(gram / length[:, None] / length)
@@ -91,6 +96,7 @@ def leading_vectors(edges: DataFrame, k: int, turns: int = 3, degree: int = 8,
         basis = axes[:, kept] / np.sqrt(sizes[kept]) / length[:, None]
         values, inside = np.linalg.eigh(basis.T @ (image + image.T) / 2 @ basis)
         mix, values = (basis @ inside)[:, ::-1], values[::-1]
+        size = len(values)
         limit = min(max(values[-1], 0.0), 0.999)
         turned = F.pandas_udf(_times(mix), "array<double>")
         state = state.select("node", turned("x").alias("x"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.near import knn_edges
-from tessera.operators.spectral import leading_vectors, normalized, spectral_groups
+from tessera.operators.spectral import _product, leading_vectors, normalized, spectral_groups
 from tessera.plans.embeddings import spectral_clusters
 
 
@@ -40,6 +40,19 @@ def test_eigenvalues_equal_an_exact_decomposition(spark):
     assert len({(r.node % 3, r.cluster) for r in spectral_groups(edges, 3).collect()}) == 3
 
 
+def test_neighbours_send_plain_sums(spark, capsys):
+    edges = normalized(spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "src long, dst long, weight double"))
+    state = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 4.0]), (3, [5.0, 6.0])], "node long, x array<double>")
+    found = _product(edges, state, 2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    got = {r.node: (r.x, r["product"]) for r in found.collect()}
+    root = 2 ** 0.5
+    assert got[1] == ([1.0, 2.0], pytest.approx([3 / root, 4 / root]))
+    assert got[2] == ([3.0, 4.0], pytest.approx([6 / root, 8 / root]))
+
+
 def test_every_embedding_has_a_cluster(spark, sf001):
     found = spectral_clusters(spark, sf001).toPandas()
     assert found.cluster.notna().all() and found.cluster.nunique() == 10
